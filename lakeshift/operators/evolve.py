@@ -110,26 +110,45 @@ def snapshot_row_counts(base: DataFrame, batches: DataFrame) -> DataFrame:
 UPSERT_TIEBREAK = ["segment", "email", "name", "country"]
 
 
-def latest_per_key(base: DataFrame, batches: DataFrame, key: str = "customer_id") -> DataFrame:
-    """One current row per key: the latest batch row, else the base row.
+CURRENT_COLUMNS = ["customer_id", "name", "email", "segment", "country", "loaded_at"]
+
+
+def customer_candidates(base: DataFrame | None, batches: DataFrame | None) -> DataFrame:
+    """Rows competing to be a customer's current row, flagged by where they come from.
+
+    Base rows get no country and no load time; batch rows keep theirs.
+    """
+    parts = []
+    if base is not None:
+        parts.append(base.select("customer_id", "name", "email", "segment",
+                                 F.lit(None).cast("string").alias("country"),
+                                 F.lit(None).cast("timestamp_ntz").alias("loaded_at"),
+                                 F.lit(0).alias("_from_batch")))
+    if batches is not None:
+        parts.append(batches.select(*CURRENT_COLUMNS, F.lit(1).alias("_from_batch")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def pick_latest(candidates: DataFrame, key: str = "customer_id") -> DataFrame:
+    """One row per key: a batch row before a base row, then the latest load time, then
+    the greatest segment, email, name and country, NULL lowest.
 
-    A single hash aggregate picks the maximum of (from a batch, load time, segment,
-    email, name, country) per key, NULL lowest; the partial aggregate runs before the
+    A single hash aggregate of a struct maximum; its partial step runs before the
     shuffle, so a key with many rows costs one row per task.
     """
-    cols = [key, "name", "email", "segment", "country", "loaded_at"]
-    adopted = base.select(key, "name", "email", "segment",
-                          F.lit(None).cast("string").alias("country"),
-                          F.lit(None).cast("timestamp_ntz").alias("loaded_at"),
-                          F.lit(0).alias("_from_batch"))
-    loaded = batches.select(key, "name", "email", "segment", "country", "loaded_at",
-                            F.lit(1).alias("_from_batch"))
     order = F.struct("_from_batch", "loaded_at", *UPSERT_TIEBREAK)
-    best = (adopted.unionByName(loaded)
-            .groupBy(key)
-            .agg(F.max(F.struct(order.alias("o"),
-                                F.struct(*[c for c in cols if c != key]).alias("row"))).alias("_w")))
-    return best.select(key, *[F.col(f"_w.row.{c}").alias(c) for c in cols if c != key])
+    rest = [c for c in CURRENT_COLUMNS if c != key]
+    best = (candidates.groupBy(key)
+            .agg(F.max(F.struct(order.alias("o"), F.struct(*rest).alias("row"))).alias("_w")))
+    return best.select(key, *[F.col(f"_w.row.{c}").alias(c) for c in rest])
+
+
+def latest_per_key(base: DataFrame, batches: DataFrame, key: str = "customer_id") -> DataFrame:
+    """One current row per key: the latest batch row, else the base row."""
+    return pick_latest(customer_candidates(base, batches), key)
 
 
 def file_column_stats(df: DataFrame, columns: list[str]) -> DataFrame:

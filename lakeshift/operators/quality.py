@@ -51,7 +51,7 @@ def orphan_transactions(transactions: DataFrame, customers: DataFrame,
                         on: str = "customer_id") -> DataFrame:
     """Transactions whose customer key is NULL or matches no customer exactly."""
     known = customers.select(on).where(F.col(on).isNotNull()).distinct()
-    return transactions.join(known, on, "left_anti")
+    return transactions.join(known, on, "left_anti").select(*transactions.columns)
 
 
 def duplicate_ids(df: DataFrame, key: str = "transaction_id") -> DataFrame:

@@ -14,6 +14,15 @@ from lakeshift.functions.numbers import as_money
 from lakeshift.functions.timestamps import strict_iso_timestamp
 
 
+def segment_revenue_exact(transactions: DataFrame, customers: DataFrame,
+                          on: str = "customer_id") -> DataFrame:
+    """``revenue_by_segment`` with the total kept as DECIMAL, for summing partial results."""
+    per_customer = (transactions.where(F.col(on).isNotNull())
+                    .groupBy(on).agg(F.sum(as_money("amount")).alias("_amount")))
+    return (per_customer.join(customers.select(on, "segment"), on, "inner")
+            .groupBy("segment").agg(F.sum("_amount").alias("total_revenue")))
+
+
 def revenue_by_segment(transactions: DataFrame, customers: DataFrame,
                        on: str = "customer_id") -> DataFrame:
     """Total transaction amount per customer segment.
@@ -23,11 +32,8 @@ def revenue_by_segment(transactions: DataFrame, customers: DataFrame,
     first summed per customer with a map-side partial aggregate, so the join and the
     segment aggregation see one row per customer however skewed the transactions are.
     """
-    per_customer = (transactions.where(F.col(on).isNotNull())
-                    .groupBy(on).agg(F.sum(as_money("amount")).alias("_amount")))
-    return (per_customer.join(customers.select(on, "segment"), on, "inner")
-            .groupBy("segment")
-            .agg(F.sum("_amount").cast("double").alias("total_revenue")))
+    exact = segment_revenue_exact(transactions, customers, on)
+    return exact.select("segment", F.col("total_revenue").cast("double").alias("total_revenue"))
 
 
 def count_by(df: DataFrame, *keys: str) -> DataFrame:

@@ -16,7 +16,6 @@ from lakeshift.sources.lake import load
 SOURCE_DATABASE = "retail_lake"
 DEFAULT_USER = "analyst_emea"
 TARGET_PROJECT = "lake-project-01"
-DEFAULT_IDENTITIES = ("user:analyst_emea@example.org",)
 
 
 def _access(spark: SparkSession, root: str, user: str, table: str, df: DataFrame):
@@ -163,15 +162,21 @@ def permissions_apply(spark: SparkSession, root: str, location: str | None = Non
 
 def target_transactions_as_user(spark: SparkSession, root: str,
                                 table: str = f"{TARGET_PROJECT}.{SOURCE_DATABASE}.txns",
-                                identities: tuple[str, ...] = DEFAULT_IDENTITIES) -> DataFrame:
-    """Transactions as the target's grants and row access policies show them."""
-    return migration.target_read_rows(load(spark, root, "txns"), load(spark, root, "target_grants"),
-                                      table, list(identities))
+                                identities: tuple[str, ...] | None = None) -> DataFrame:
+    """Transactions as the target's grants and row access policies show them to
+    ``identities`` (a user's and its groups' principal strings); by default, to the first
+    principal holding a grant on the table."""
+    grants = load(spark, root, "target_grants")
+    who = list(identities) if identities else migration.first_grantee(grants, table)
+    return migration.target_read_rows(load(spark, root, "txns"), grants, table, who)
 
 
 def target_customers_as_user(spark: SparkSession, root: str,
                              table: str = f"{TARGET_PROJECT}.{SOURCE_DATABASE}.shoppers",
-                             identities: tuple[str, ...] = DEFAULT_IDENTITIES) -> DataFrame:
-    """Customers as the target shows them: tagged columns masked or withheld."""
-    return migration.target_read_tagged(load(spark, root, "shoppers"),
-                                        load(spark, root, "target_grants"), table, list(identities))
+                             identities: tuple[str, ...] | None = None) -> DataFrame:
+    """Customers as the target shows them to ``identities``: tagged columns masked for
+    their readers and withheld from others; by default, as the first principal holding
+    a grant on the table sees them."""
+    grants = load(spark, root, "target_grants")
+    who = list(identities) if identities else migration.first_grantee(grants, table)
+    return migration.target_read_tagged(load(spark, root, "shoppers"), grants, table, who)

@@ -128,6 +128,9 @@ def region_counts(spark: SparkSession, root: str) -> DataFrame:
     return reports.count_by(load(spark, root, "txns"), "region")
 
 
+REGION_COUNTS_SQL = "SELECT region, count(*) AS n_rows FROM txns GROUP BY region"
+
+
 def notebook_exploration(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """Interactive exploration: the published revenue report read by name, explored
     with SQL over temporary views, and previewed.
