@@ -38,15 +38,18 @@ def is_enabled() -> Column:
     return F.coalesce(F.col("is_enabled"), F.lit(True))
 
 
-def _normalised_items(array: str, filter_expr=None, mask_type=None) -> Column:
+def _items_of(docs: DataFrame, kind: str, array: str, filter_expr: str | None,
+              mask_type: str | None) -> DataFrame:
     null = F.lit(None).cast("string")
-    return F.transform(F.coalesce(F.col(array), F.array()), lambda i: F.struct(
-        F.coalesce(i["users"], _no_strings()).alias("users"),
-        F.coalesce(i["groups"], _no_strings()).alias("groups"),
-        i["accesses"].alias("accesses"),
-        (filter_expr(i) if filter_expr else null).alias("filter_expr"),
-        (mask_type(i) if mask_type else null).alias("mask_type"),
-    ))
+    exploded = docs.where(policy_kind() == kind).select(
+        "policy_id", F.col("name").alias("policy_name"), F.lit(kind).alias("kind"), "resources",
+        F.posexplode(array).alias("item_order", "item"))
+    return exploded.select(
+        "policy_id", "policy_name", "kind", "resources", "item_order",
+        F.col("item.users").alias("users"), F.col("item.groups").alias("groups"),
+        F.col("item.accesses").alias("accesses"),
+        (F.col(f"item.{filter_expr}") if filter_expr else null).alias("filter_expr"),
+        (F.col(f"item.{mask_type}") if mask_type else null).alias("mask_type"))
 
 
 def policy_items(policy_docs: DataFrame, enabled_only: bool = True) -> DataFrame:
@@ -57,32 +60,30 @@ def policy_items(policy_docs: DataFrame, enabled_only: bool = True) -> DataFrame
     and for policies without a column resource. Items without users and groups name
     nobody and give no rows; an item without accesses gives one row with NULL access.
     """
-    kind = policy_kind()
-    items = (F.when(kind == ACCESS, _normalised_items("policy_items"))
-             .when(kind == MASK, _normalised_items(
-                 "data_mask_policy_items", mask_type=lambda i: i["data_mask_info"]["data_mask_type"]))
-             .when(kind == ROW_FILTER, _normalised_items(
-                 "row_filter_policy_items", filter_expr=lambda i: i["row_filter_info"]["filter_expr"])))
     docs = policy_docs.where(is_enabled()) if enabled_only else policy_docs
-    base = docs.where(kind.isNotNull()).select(
-        "policy_id", F.col("name").alias("policy_name"), kind.alias("kind"), "resources",
-        F.posexplode(items).alias("item_order", "item"))
-    with_db = base.select("*", F.explode(F.col("resources.database.values")).alias("schema_name"))
-    with_table = with_db.select("*", F.explode(F.col("resources.table.values")).alias("table_name"))
+    items = (_items_of(docs, ACCESS, "policy_items", None, None)
+             .unionByName(_items_of(docs, MASK, "data_mask_policy_items", None,
+                                    "data_mask_info.data_mask_type"))
+             .unionByName(_items_of(docs, ROW_FILTER, "row_filter_policy_items",
+                                    "row_filter_info.filter_expr", None)))
     columns = F.when(F.col("kind") == ROW_FILTER, F.array(F.lit(None).cast("string"))) \
         .otherwise(F.col("resources.column.values"))
-    with_col = with_table.select("*", F.explode_outer(columns).alias("column_name"))
     principals = F.concat(
-        F.transform(F.col("item.users"), lambda u: F.struct(F.lit("user").alias("t"), u.alias("p"))),
-        F.transform(F.col("item.groups"), lambda g: F.struct(F.lit("group").alias("t"), g.alias("p"))))
-    with_principal = with_col.select("*", F.explode(principals).alias("_who"))
-    with_access = with_principal.select("*", F.explode_outer(F.col("item.accesses")).alias("_acc"))
-    return with_access.select(
+        F.transform(F.coalesce("users", _no_strings()),
+                    lambda u: F.struct(F.lit("user").alias("t"), u.alias("p"))),
+        F.transform(F.coalesce("groups", _no_strings()),
+                    lambda g: F.struct(F.lit("group").alias("t"), g.alias("p"))))
+    step = items.select("*", F.explode(F.col("resources.database.values")).alias("schema_name"))
+    step = step.select("*", F.explode(F.col("resources.table.values")).alias("table_name"))
+    step = step.select("*", F.explode_outer(columns).alias("column_name"))
+    step = step.select("*", F.explode(principals).alias("_who"))
+    step = step.select("*", F.explode_outer("accesses").alias("_acc"))
+    return step.select(
         "policy_id", "policy_name", "kind", F.col("item_order").cast("int").alias("item_order"),
         "schema_name", "table_name", "column_name",
         F.col("_who.t").alias("principal_type"), F.col("_who.p").alias("principal"),
         F.col("_acc.type").alias("access"), F.col("_acc.is_allowed").alias("is_allowed"),
-        F.col("item.filter_expr").alias("filter_expr"), F.col("item.mask_type").alias("mask_type"))
+        "filter_expr", "mask_type")
 
 
 def _flag(resource: str, field: str) -> Column:
@@ -128,24 +129,21 @@ def flatten_policies(policy_docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 def match_tables(rules: DataFrame, tables: DataFrame) -> DataFrame:
     """Join rules holding a table pattern in ``table_name`` to the catalog tables it names.
 
-    ``tables`` has ``schema_name`` and ``table_name``. Exact values join on equality.
-    Patterns join on (schema, literal prefix before the first ``*``) against every
-    prefix of every table name, then keep names that match the whole pattern: an
-    equi-join bounded by name length, never a comparison of all pairs. The result has
-    the rule's columns with ``table_name`` replaced by the matched table's name.
+    ``tables`` has ``schema_name`` and ``table_name``. Each pattern joins on (schema,
+    literal prefix before the first ``*``, or the whole value when there is none)
+    against every prefix of every table name, and matches are then checked against the
+    whole pattern: an equi-join whose fan-out is bounded by name length, never a
+    comparison of all pairs. The result has the rule's columns with ``table_name``
+    replaced by the matched table's name.
     """
-    r = rules.withColumnRenamed("table_name", "_pattern")
-    t = tables.select("schema_name", "table_name").distinct()
-    exact = (r.where(~F.col("_pattern").contains("*"))
-             .join(t, (r["schema_name"] == t["schema_name"]) & (r["_pattern"] == t["table_name"]))
-             .drop(t["schema_name"]))
-    wild = r.where(F.col("_pattern").contains("*")).withColumn("_prefix", literal_prefix("_pattern"))
-    prefixes = t.select("schema_name", "table_name",
-                        F.explode(name_prefixes("table_name")).alias("_prefix"))
-    by_pattern = (wild.join(prefixes, ["schema_name", "_prefix"])
-                  .where(matches_pattern(F.col("table_name"), F.col("_pattern")))
-                  .drop("_prefix"))
-    return exact.unionByName(by_pattern).drop("_pattern")
+    r = (rules.withColumnRenamed("table_name", "_pattern")
+         .withColumn("_prefix", literal_prefix("_pattern")))
+    prefixes = (tables.select("schema_name", "table_name").distinct()
+                .select("schema_name", "table_name",
+                        F.explode(name_prefixes("table_name")).alias("_prefix")))
+    return (r.join(prefixes, ["schema_name", "_prefix"])
+            .where(matches_pattern(F.col("table_name"), F.col("_pattern")))
+            .drop("_prefix", "_pattern"))
 
 
 def catalog_tables(hive_tables: DataFrame) -> DataFrame:
