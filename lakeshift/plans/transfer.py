@@ -119,3 +119,39 @@ WHERE side = 'source' AND {_DATA} AND ends_with(rel_path, '.parquet')
   AND regexp_matches(rel_path, '^data/[^/]*/')
 GROUP BY 1
 """
+
+
+DISCOVERY_LABEL = {"lakeshift.managed_by": "discovery"}
+
+
+def discover_tables(spark: SparkSession, root: str, namespace: str,
+                    include: tuple[str, ...] = ("data/*/",)) -> DataFrame:
+    """Scan a real lake root, register one labelled table per table directory, report.
+
+    The root is listed by Spark (no file contents are read); each directory
+    ``data/<table>`` holding data files becomes an external table of ``namespace`` with
+    the schema read from its files and the property ``lakeshift.managed_by=discovery``.
+    Partition folders are recovered so partitioned tables show their rows. Returns
+    ``table_name, n_files, n_rows`` with rows counted through the registered table.
+    """
+    from lakeshift.sources.catalog import quote_name, register_inferred_table
+
+    inventory = sync.file_inventory(spark, root)
+    listing = inventory.select(F.lit("source").alias("side"), "rel_path", "n_bytes",
+                               F.lit(None).cast("bigint").alias("n_rows"))
+    found = discovered_tables(listing, include).select("table_name", "n_files").collect()
+    rows = []
+    for r in found:
+        name = f"{namespace}.{r.table_name}"
+        register_inferred_table(spark, name, f"{root.rstrip('/')}/data/{r.table_name}",
+                                DISCOVERY_LABEL)
+        rows.append(spark.table(f"{quote_name(namespace)}.{quote_name(r.table_name)}")
+                    .agg(F.count(F.lit(1)).alias("n_rows"))
+                    .select(F.lit(r.table_name).alias("table_name"),
+                            F.lit(r.n_files).cast("bigint").alias("n_files"), "n_rows"))
+    if not rows:
+        return spark.createDataFrame([], "table_name string, n_files bigint, n_rows bigint")
+    out = rows[0]
+    for part in rows[1:]:
+        out = out.unionByName(part)
+    return out
