@@ -14,6 +14,15 @@ from lakeshift.functions.numbers import as_money
 from lakeshift.functions.timestamps import strict_iso_timestamp
 
 
+def enrich_transactions(transactions: DataFrame, customers: DataFrame,
+                        on: str = "customer_id") -> DataFrame:
+    """Transactions with their customer's columns: an inner equi-join keeping one copy
+    of the key. NULL and unknown keys drop out; a customer listed twice doubles its
+    transactions. Catalyst picks a broadcast join when the customer side is below the
+    broadcast threshold, a shuffled join otherwise, and splits skewed keys at runtime."""
+    return transactions.join(customers, on, "inner")
+
+
 def segment_revenue_exact(transactions: DataFrame, customers: DataFrame,
                           on: str = "customer_id") -> DataFrame:
     """``revenue_by_segment`` with the total kept as DECIMAL, for summing partial results."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshift.operators import reports
+from lakeshift.operators.explore import preview
 from lakeshift.session import work_dir
 from lakeshift.sources.catalog import publish_table, query_views
 from lakeshift.sources.lake import load
@@ -154,5 +155,5 @@ def notebook_exploration(spark: SparkSession, root: str, n: int = 20) -> DataFra
         FROM report r LEFT JOIN volume v ON r.segment <=> v.segment
     """
     explored = query_views(spark, sql, report=report, transactions=txns, customers=shoppers)
-    return explored.orderBy(F.col("total_revenue").desc_nulls_last(),
-                            F.col("segment").asc_nulls_first()).limit(n)
+    return preview(explored, n, [F.col("total_revenue").desc_nulls_last(),
+                                 F.col("segment").asc_nulls_first()])

@@ -30,3 +30,10 @@ def work_dir(spark: SparkSession, purpose: str, unique: bool = True) -> str:
     """A folder below the shared root for one job; a fresh one per call if ``unique``."""
     base = f"{shared_root(spark)}/lakeshift/{purpose}"
     return f"{base}/{uuid.uuid4().hex[:12]}" if unique else base
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (local, HDFS or an object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

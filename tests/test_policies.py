@@ -212,3 +212,18 @@ def test_target_reads(policy_docs, principals, hive_tables, txns, shoppers, spar
           "MASK_SHOW_FIRST_4", "mapped")], grants.schema))
     hidden = migration.target_read_tagged(shoppers, other, s, ["user:analyst_amer@example.org"])
     assert "email" not in hidden.columns
+
+
+def test_query_as_runs_sql_over_governed_views(policy_docs, memberships, txns, shoppers):
+    sql = "SELECT region, count(*) AS n_rows FROM txns GROUP BY region"
+    tables = {"txns": txns, "shoppers": shoppers}
+    eu = governance.query_as("analyst_emea", sql, tables, policy_docs, memberships, "retail_lake")
+    assert rows_of(eu) == [("EU", 1)]
+    everyone = governance.query_as("root", sql, tables, policy_docs, memberships, "retail_lake")
+    assert sum(r[1] for r in rows_of(everyone)) == 4
+    joined = governance.query_as(
+        "analyst_amer", "SELECT s.email FROM txns t JOIN shoppers s USING (customer_id) "
+        "WHERE s.email = 'user_12@example.com'", tables, policy_docs, memberships, "retail_lake")
+    assert joined.count() == 0
+    with pytest.raises(PermissionError):
+        governance.query_as("nobody", sql, tables, policy_docs, memberships, "retail_lake")

@@ -116,3 +116,15 @@ def test_orphans_keep_repeats_and_nulls(spark):
     customers = spark.createDataFrame([("C1", None, None, None), (None, None, None, None)], CUST)
     got = rows_of(quality.orphan_transactions(txns, customers))
     assert bag(got) == bag([("2", "c1", 1.0, None, None)] * 2 + [("3", None, 1.0, None, None)])
+
+
+def test_enrich_project_preview(spark):
+    from lakeshift.operators.explore import preview, project
+    txns = spark.createDataFrame([("1", "C1", 1.0, "EU", None), ("2", "C9", 2.0, "US", None),
+                                  ("3", None, 3.0, "US", None)], TXN)
+    customers = spark.createDataFrame([("C1", "a", "a@x", "VIP"), ("C1", "a", "a@x", "New")], CUST)
+    joined = reports.enrich_transactions(txns, customers)
+    assert joined.columns[0] == "customer_id" and joined.count() == 2
+    shaped = project(joined, ["customer_id", "amount * 2 AS doubled", "segment"], {"segment": "seg"})
+    assert shaped.columns == ["customer_id", "doubled", "seg"]
+    assert rows_of(preview(shaped, 1, ["seg"])) == [("C1", 2.0, "New")]
