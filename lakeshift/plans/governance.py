@@ -63,6 +63,113 @@ def policy_coverage_report(spark: SparkSession, root: str) -> DataFrame:
                                            load(spark, root, "hive_tables"))
 
 
+UNSUPPORTED_POLICY_FEATURES_SQL = r"""
+SELECT policy_id, name, feature FROM (
+  SELECT policy_id, name, 'is_excludes' AS feature FROM policy_docs
+  WHERE coalesce(resources."database".is_excludes, false) OR coalesce(resources."table".is_excludes, false)
+     OR coalesce(resources."column".is_excludes, false)
+  UNION ALL
+  SELECT policy_id, name, 'is_recursive' FROM policy_docs
+  WHERE coalesce(resources."database".is_recursive, false) OR coalesce(resources."table".is_recursive, false)
+     OR coalesce(resources."column".is_recursive, false)
+  UNION ALL
+  SELECT policy_id, name, 'is_deny_all_else' FROM policy_docs WHERE coalesce(is_deny_all_else, false)
+  UNION ALL
+  SELECT policy_id, name, 'validity_schedules' FROM policy_docs WHERE coalesce(len(validity_schedules), 0) > 0)
+"""
+POLICY_COVERAGE_REPORT_SQL = r"""
+WITH tables AS (SELECT DISTINCT schema_name, table_name FROM hive_tables),
+targets AS (
+  SELECT policy_id,
+         CASE coalesce(policy_type, 0) WHEN 0 THEN 'access' WHEN 1 THEN 'mask' WHEN 2 THEN 'row_filter' END AS kind,
+         unnest(resources."database"."values") AS db, resources."table"."values" AS tbls
+  FROM policy_docs WHERE is_enabled IS DISTINCT FROM false AND coalesce(policy_type, 0) IN (0, 1, 2)),
+flat AS (SELECT policy_id, kind, db, unnest(tbls) AS pattern FROM targets),
+covered AS (
+  SELECT DISTINCT t.schema_name, t.table_name, f.policy_id, f.kind
+  FROM tables t JOIN flat f ON f.db = t.schema_name
+   AND t.table_name LIKE replace(replace(replace(replace(f.pattern, '\', '\\'), '%', '\%'), '_', '\_'), '*', '%') ESCAPE '\')
+SELECT t.schema_name, t.table_name,
+       count(c.policy_id) FILTER (WHERE c.kind = 'access') AS n_access,
+       count(c.policy_id) FILTER (WHERE c.kind = 'row_filter') AS n_row_filter,
+       count(c.policy_id) FILTER (WHERE c.kind = 'mask') AS n_mask
+FROM tables t LEFT JOIN covered c USING (schema_name, table_name)
+GROUP BY t.schema_name, t.table_name
+"""
+EFFECTIVE_TABLE_ACCESS_SQL = r"""
+WITH tables AS (SELECT DISTINCT schema_name, table_name FROM hive_tables),
+docs AS (SELECT * FROM policy_docs WHERE is_enabled IS DISTINCT FROM false AND coalesce(policy_type, 0) = 0),
+items AS (SELECT resources, unnest(policy_items) AS it FROM docs),
+grants AS (
+  SELECT resources, it FROM items
+  WHERE len(list_filter(it.accesses, lambda a: a."type" = 'select' AND a.is_allowed)) > 0),
+who AS (
+  SELECT resources, unnest(it.users) AS principal, 'user' AS ptype FROM grants
+  UNION ALL SELECT resources, unnest(it."groups"), 'group' FROM grants),
+scoped AS (
+  SELECT principal, ptype, unnest(resources."database"."values") AS db, resources."table"."values" AS tbls FROM who),
+flat AS (SELECT principal, ptype, db, unnest(tbls) AS pattern FROM scoped),
+matched AS (
+  SELECT DISTINCT t.schema_name, t.table_name, f.principal, f.ptype
+  FROM tables t JOIN flat f ON f.db = t.schema_name
+   AND t.table_name LIKE replace(replace(replace(replace(f.pattern, '\', '\\'), '%', '\%'), '_', '\_'), '*', '%') ESCAPE '\'),
+users AS (
+  SELECT schema_name, table_name, principal AS user_name, 1 AS direct FROM matched WHERE ptype = 'user'
+  UNION ALL
+  SELECT m.schema_name, m.table_name, ms.user_name, 0 FROM matched m
+  JOIN memberships ms ON ms.group_name = m.principal AND ms.user_name IS NOT NULL
+  WHERE m.ptype = 'group')
+SELECT schema_name, table_name, user_name, CASE WHEN max(direct) = 1 THEN 'user' ELSE 'group' END AS via
+FROM users GROUP BY ALL
+"""
+
+POLICY_EXTRACT_SQL = r"""
+WITH docs AS (
+  SELECT * FROM policy_docs
+  WHERE is_enabled IS DISTINCT FROM false
+    AND NOT (coalesce(resources."database".is_excludes, false) OR coalesce(resources."table".is_excludes, false)
+             OR coalesce(resources."column".is_excludes, false)
+             OR coalesce(resources."database".is_recursive, false) OR coalesce(resources."table".is_recursive, false)
+             OR coalesce(resources."column".is_recursive, false)
+             OR coalesce(is_deny_all_else, false) OR coalesce(len(validity_schedules), 0) > 0)),
+items AS (
+  SELECT name, 'access' AS kind, resources, pos - 1 AS item_order, policy_items[pos].users AS users,
+         policy_items[pos]."groups" AS grps, policy_items[pos].accesses AS accesses,
+         CAST(NULL AS VARCHAR) AS filter_expr, CAST(NULL AS VARCHAR) AS mask_type
+  FROM (SELECT *, unnest(generate_series(1, len(policy_items))) AS pos FROM docs
+        WHERE coalesce(policy_type, 0) = 0)
+  UNION ALL
+  SELECT name, 'mask', resources, pos - 1, data_mask_policy_items[pos].users,
+         data_mask_policy_items[pos]."groups", data_mask_policy_items[pos].accesses,
+         NULL, data_mask_policy_items[pos].data_mask_info.data_mask_type
+  FROM (SELECT *, unnest(generate_series(1, len(data_mask_policy_items))) AS pos FROM docs
+        WHERE policy_type = 1)
+  UNION ALL
+  SELECT name, 'row_filter', resources, pos - 1, row_filter_policy_items[pos].users,
+         row_filter_policy_items[pos]."groups", row_filter_policy_items[pos].accesses,
+         row_filter_policy_items[pos].row_filter_info.filter_expr, NULL
+  FROM (SELECT *, unnest(generate_series(1, len(row_filter_policy_items))) AS pos FROM docs
+        WHERE policy_type = 2)),
+dbs AS (SELECT *, unnest(resources."database"."values") AS schema_name FROM items),
+tbls AS (SELECT *, unnest(resources."table"."values") AS table_name FROM dbs),
+cols AS (
+  SELECT *, unnest(CASE WHEN kind = 'row_filter' OR resources."column" IS NULL
+                          OR coalesce(len(resources."column"."values"), 0) = 0
+                        THEN [CAST(NULL AS VARCHAR)] ELSE resources."column"."values" END) AS column_name
+  FROM tbls),
+who AS (
+  SELECT *, unnest(list_concat(
+           list_transform(coalesce(users, []), lambda u: {'t': 'user', 'p': u}),
+           list_transform(coalesce(grps, []), lambda g: {'t': 'group', 'p': g}))) AS w
+  FROM cols),
+acc AS (SELECT *, unnest(accesses) AS a FROM who)
+SELECT DISTINCT name AS policy_name, kind, CAST(item_order AS INTEGER) AS item_order, schema_name,
+       table_name, column_name, w.t AS principal_type, w.p AS principal, a."type" AS access,
+       filter_expr, mask_type
+FROM acc WHERE a.is_allowed
+"""
+
+
 def principal_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Users in group memberships that the principal list does not know."""
     return policies.principal_reconciliation(load(spark, root, "memberships"),

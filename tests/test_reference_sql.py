@@ -25,6 +25,10 @@ CASES = [
     (quality.landed_table_diff_by_key, quality.LANDED_TABLE_DIFF_BY_KEY_SQL),
     (governance.principal_reconciliation, governance.PRINCIPAL_RECONCILIATION_SQL),
     (governance.principal_mapping, governance.PRINCIPAL_MAPPING_SQL),
+    (governance.unsupported_policy_features, governance.UNSUPPORTED_POLICY_FEATURES_SQL),
+    (governance.policy_coverage_report, governance.POLICY_COVERAGE_REPORT_SQL),
+    (governance.effective_table_access, governance.EFFECTIVE_TABLE_ACCESS_SQL),
+    (governance.policy_extract, governance.POLICY_EXTRACT_SQL),
     (governance.table_mapping, governance.TABLE_MAPPING_SQL),
     (transfer.incremental_lake_sync, transfer.INCREMENTAL_LAKE_SYNC_SQL),
     (transfer.mirror_lake_sync, transfer.MIRROR_LAKE_SYNC_SQL),
@@ -42,7 +46,7 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_reference_sql(spark, data_dir, scale, job, sql):
     root = f"{data_dir.rstrip('/')}/{scale}"
