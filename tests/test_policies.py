@@ -61,6 +61,7 @@ def policy_docs(spark, data_dir):
             items=[item([], ["data_eng"])]),
         doc(8, "scheduled", 0, res(["ops"], ["orders_1"], ["*"]),
             items=[item(["sam"])], sched=["2026-01-01/2026-02-01"]),
+        doc(9, "table_only", 0, res(["retail_lake"], ["txns"]), items=[item(["tina"])]),
     ]
     return spark.createDataFrame(docs, schema)
 
@@ -98,8 +99,9 @@ def principals(spark):
 def test_flatten_policies(policy_docs):
     rules, quarantine = policies.flatten_policies(policy_docs)
     rows = rows_of(rules.where(F.col("schema_name") == "retail_lake"))
-    assert len(rows) == 10
+    assert len(rows) == 11
     assert [r[8] for r in rows if r[7] == "walter"] == ["update"]
+    assert [r[5] for r in rows if r[7] == "tina"] == [None]
     kinds = sorted((r[1], r[4], r[7]) for r in rows)
     assert kinds.count(("access", "txns", "root")) == 1
     assert ("row_filter", "txns", "analyst_emea") in kinds
@@ -121,7 +123,7 @@ def test_effective_access_and_coverage(policy_docs, memberships, hive_tables):
     assert not any(r[2] in ("mallory", "trudy", "walter") for r in access)
     coverage = {(r[0], r[1]): r[2:] for r in rows_of(
         policies.policy_coverage_report(policy_docs, hive_tables))}
-    assert coverage[("retail_lake", "txns")] == (3, 1, 0)
+    assert coverage[("retail_lake", "txns")] == (4, 1, 0)
     assert coverage[("retail_lake", "shoppers")] == (1, 0, 1)
     assert coverage[("ops", "orders_1")] == (2, 0, 0)
     assert coverage[("ops", "ORDERS_3")] == (0, 0, 0)
@@ -157,6 +159,12 @@ def test_governed_reads(policy_docs, memberships, txns, shoppers):
     for user in ("mallory", "trudy", "nobody"):
         with pytest.raises(PermissionError):
             _read(policy_docs, memberships, txns, user, "txns")
+    # A grant without a column resource allows table-level reads but names no column.
+    tina = governance.resolve_access(policy_docs, memberships, "tina", "retail_lake", "txns",
+                                     txns.columns)
+    assert tina.require().can_select
+    with pytest.raises(PermissionError):
+        governance.governed_read(txns, tina)
     # A filter on the clear value finds nothing once the mask is applied.
     masked = _read(policy_docs, memberships, shoppers, "analyst_emea", "shoppers")
     assert masked.where(F.col("email") == "user_12@example.com").count() == 0
@@ -169,8 +177,8 @@ def test_permission_migration(policy_docs, principals, hive_tables, spark):
         ("analyst_emea", "analyst_emea@example.org"), ("analyst_amer", "analyst_amer@example.org"),
         ("analyst_emea", "data_analysts_emea@example.org")])
     tmap = migration.map_tables(hive_tables)
-    planned = migration.build_permissions(rules.where(F.col("schema_name") == "retail_lake"),
-                                          pmap, tmap, hive_tables)
+    core = rules.where((F.col("schema_name") == "retail_lake") & (F.col("principal") != "tina"))
+    planned = migration.build_permissions(core, pmap, tmap, hive_tables)
     rows = rows_of(planned)
     assert len(rows) == 10
     t = "lake-project-01.retail_lake.txns"
