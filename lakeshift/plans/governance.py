@@ -241,6 +241,74 @@ FROM hive_tables GROUP BY schema_name, table_name
 """
 
 
+_NULL = "CAST(NULL AS VARCHAR)"
+
+PERMISSIONS_BUILD_SQL = (
+    "WITH rules AS (" + POLICY_EXTRACT_SQL + "),\npmap AS (" + PRINCIPAL_MAPPING_SQL + ")," + r"""
+tables AS (SELECT DISTINCT schema_name, table_name FROM hive_tables),
+tmap AS (
+  SELECT schema_name, table_name,
+         CASE WHEN schema_name = 'retail_lake'
+              THEN 'lake-project-01.' || schema_name || '.' || table_name
+              ELSE schema_name || '.' || table_name END AS target_table
+  FROM tables),
+expanded AS (
+  SELECT r.*, t.table_name AS tname FROM rules r JOIN tables t
+    ON t.schema_name = r.schema_name
+   AND t.table_name LIKE replace(replace(replace(replace(r.table_name, '\', '\\'), '%', '\%'),
+                                         '_', '\_'), '*', '%') ESCAPE '\'),
+base AS (
+  SELECT e.*, m.target_table,
+         CASE WHEN p.target_email IS NOT NULL THEN p.target_type || ':' || p.target_email
+              ELSE e.principal END AS who,
+         CASE WHEN p.target_email IS NOT NULL THEN 'mapped' ELSE 'skipped' END AS status
+  FROM expanded e
+  JOIN tmap m ON m.schema_name = e.schema_name AND m.table_name = e.tname
+  LEFT JOIN pmap p ON p.principal_type = e.principal_type AND p.name = e.principal),
+planned AS (
+  SELECT NULL_ AS policy_name, 'grant' AS kind, target_table, NULL_ AS column_name,
+         who AS principal, 'roles/dataViewer' AS role, NULL_ AS filter_expr, NULL_ AS tag,
+         NULL_ AS mask_type, status
+  FROM base WHERE kind = 'access' AND access = 'select'
+  UNION
+  SELECT policy_name || '_' || item_order, 'row_policy', target_table, NULL_, who, NULL_,
+         filter_expr, NULL_, NULL_, status
+  FROM base WHERE kind = 'row_filter'
+  UNION
+  SELECT NULL_, 'tag', target_table, column_name, who, NULL_, NULL_, 'pii_' || column_name,
+         mask_type, status
+  FROM base WHERE kind = 'mask'),
+defaults AS (
+  SELECT g.target_table || '_all_rows', 'row_policy', g.target_table, NULL_, g.principal, NULL_,
+         'TRUE', NULL_, NULL_, 'mapped'
+  FROM planned g
+  WHERE g.kind = 'grant' AND g.status = 'mapped'
+    AND EXISTS (SELECT 1 FROM planned r WHERE r.kind = 'row_policy' AND r.target_table = g.target_table)
+    AND NOT EXISTS (SELECT 1 FROM planned r WHERE r.kind = 'row_policy'
+                    AND r.target_table = g.target_table AND r.principal = g.principal))
+SELECT * FROM planned UNION SELECT * FROM defaults
+""".replace("NULL_", _NULL))
+
+PERMISSIONS_APPLY_SQL = (
+    "WITH plan AS (SELECT DISTINCT * FROM (" + PERMISSIONS_BUILD_SQL + ") WHERE status = 'mapped')," + """
+cur AS (SELECT DISTINCT policy_name, kind, target_table, column_name, principal, role,
+               filter_expr, tag, mask_type, status FROM target_grants)
+SELECT * FROM cur c
+WHERE NOT EXISTS (
+  SELECT 1 FROM plan p
+  WHERE (c.kind = 'row_policy' AND p.kind = 'row_policy'
+         AND p.target_table IS NOT DISTINCT FROM c.target_table
+         AND p.policy_name IS NOT DISTINCT FROM c.policy_name)
+     OR (c.kind <> 'row_policy' AND p.kind = c.kind
+         AND p.target_table IS NOT DISTINCT FROM c.target_table
+         AND p.column_name IS NOT DISTINCT FROM c.column_name
+         AND p.principal IS NOT DISTINCT FROM c.principal
+         AND p.role IS NOT DISTINCT FROM c.role))
+UNION ALL
+SELECT * FROM plan
+""")
+
+
 def _planned(spark: SparkSession, root: str) -> DataFrame:
     rules, _ = policies.flatten_policies(load(spark, root, "policy_docs"))
     return migration.build_permissions(

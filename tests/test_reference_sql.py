@@ -29,6 +29,8 @@ CASES = [
     (governance.policy_coverage_report, governance.POLICY_COVERAGE_REPORT_SQL),
     (governance.effective_table_access, governance.EFFECTIVE_TABLE_ACCESS_SQL),
     (governance.policy_extract, governance.POLICY_EXTRACT_SQL),
+    (governance.permissions_build, governance.PERMISSIONS_BUILD_SQL),
+    (governance.permissions_apply, governance.PERMISSIONS_APPLY_SQL),
     (governance.table_mapping, governance.TABLE_MAPPING_SQL),
     (transfer.incremental_lake_sync, transfer.INCREMENTAL_LAKE_SYNC_SQL),
     (transfer.mirror_lake_sync, transfer.MIRROR_LAKE_SYNC_SQL),
