@@ -119,3 +119,15 @@ def test_discover_tables_registers_and_counts(spark, scratch):
     assert names["plain"][2] == 30 and names["parted"][2] == 30
     props = spark.sql("SHOW TBLPROPERTIES discovered_test.parted").collect()
     assert ("lakeshift.managed_by", "discovery") in [(p.key, p.value) for p in props]
+
+
+def test_copies_spread_over_tasks(spark, scratch):
+    src, dst = f"{scratch}/src", f"{scratch}/dst"
+    for i in range(64):
+        _write(f"{src}/data/t/part-{i:03d}.parquet", bytes([i % 251]) * (100 + i))
+    plan = sync.plan_incremental(sync.listing_of(spark, src, dst, checksum=False))
+    copied = sync.copy_planned(plan, src, dst, files_per_task=4)
+    per_task = copied.groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) > 1 and sum(r[1] for r in per_task) == 64
+    assert all(_sha(f"{src}/data/t/part-{i:03d}.parquet") == _sha(f"{dst}/data/t/part-{i:03d}.parquet")
+               for i in range(64))
