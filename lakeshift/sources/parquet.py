@@ -43,7 +43,9 @@ def write_parquet(df: DataFrame, path: str, n_files: int | None = None,
     Writing over a path that the same plan reads would delete its input before it is
     read, so that is refused.
     """
-    if reads_from(df, path):
+    from lakeshift.session import path_exists
+
+    if path_exists(df.sparkSession, path) and reads_from(df, path):
         raise ValueError(f"refusing to overwrite {path}: the DataFrame reads from it")
     out = df.repartition(n_files) if n_files else df
     writer = out.write.mode("overwrite")

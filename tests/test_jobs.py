@@ -38,3 +38,12 @@ def test_running_report_replaces_old_dataset(spark, data_dir, scratch):
     a = reports.running_deliveries_report(spark, root, f"{scratch}/run").count()
     b = reports.running_deliveries_report(spark, root, f"{scratch}/run").count()
     assert a == b
+
+
+def test_notebook_exploration_shares(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    rows = rows_of(reports.notebook_exploration(spark, root))
+    report = rows_of(reports.revenue_report_job(spark, root))
+    assert {r[0] for r in rows} == {r[0] for r in report}
+    assert abs(sum(r[2] for r in rows) - 1.0) < 1e-9
+    assert [r[1] for r in rows] == sorted((r[1] for r in rows), reverse=True)

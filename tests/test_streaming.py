@@ -90,3 +90,27 @@ def test_governed_feed(spark, lake):
     assert feed.count() == again.count()
     with pytest.raises(PermissionError):
         jobs.streaming_governed_transactions(spark, root, "nobody_at_all")
+
+
+def test_streaming_sync_copies_each_file_once(spark, scratch):
+    import os
+
+    src, dst, root = f"{scratch}/src", f"{scratch}/dst", f"{scratch}/lake"
+    for i in range(6):
+        os.makedirs(f"{src}/data/t", exist_ok=True)
+        with open(f"{src}/data/t/part-{i}.parquet", "wb") as f:
+            f.write(bytes([i]) * (50 + i))
+    listing = sync.listing_of(spark, src, dst).withColumn("n_rows", F.lit(None).cast("bigint"))
+    listing.coalesce(1).write.parquet(f"{root}/lake_files.parquet")
+    plan = rows_of(jobs.streaming_lake_sync(spark, root, src, dst, n_buckets=3))
+    assert {a for _, a in plan} == {"copy"} and len(plan) == 6
+    stamps = {n: os.stat(f"{dst}/data/t/{n}").st_mtime_ns for n in os.listdir(f"{dst}/data/t")}
+    assert len(stamps) == 6
+    # The target's listing arrives later; the files now compare equal and nothing is copied.
+    sync.file_inventory(spark, dst, checksum=True).select(
+        F.lit("target").alias("side"), "rel_path", "n_bytes", "modified", "checksum",
+        F.lit(None).cast("bigint").alias("n_rows")).coalesce(1) \
+        .write.mode("append").parquet(f"{root}/lake_files.parquet")
+    again = dict(rows_of(jobs.streaming_lake_sync(spark, root, src, dst, n_buckets=3)))
+    assert set(again.values()) == {"skip"}
+    assert stamps == {n: os.stat(f"{dst}/data/t/{n}").st_mtime_ns for n in os.listdir(f"{dst}/data/t")}
