@@ -44,8 +44,11 @@ def governed_revenue_by_segment(spark: SparkSession, root: str,
     """Revenue per segment over the transactions and customers ``user`` may see."""
     txns = load(spark, root, "txns")
     shoppers = load(spark, root, "shoppers")
-    t_access = _access(spark, root, user, "txns", txns).require(["customer_id", "amount"])
-    s_access = _access(spark, root, user, "shoppers", shoppers).require(["customer_id", "segment"])
+    access = governance.resolve_accesses(load(spark, root, "policy_docs"),
+                                         load(spark, root, "memberships"), user, SOURCE_DATABASE,
+                                         {"txns": txns.columns, "shoppers": shoppers.columns})
+    t_access = access["txns"].require(["customer_id", "amount"])
+    s_access = access["shoppers"].require(["customer_id", "segment"])
     return reports.revenue_by_segment(governance.filter_rows(txns, t_access.row_filter),
                                       governance.filter_rows(shoppers, s_access.row_filter))
 

@@ -10,19 +10,20 @@ from pyspark.sql import SparkSession
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Jobs put checkpoints, staged tables and streaming state below it, never in a
-    machine-local temporary folder, so a lost executor or a restarted driver finds
-    them again.
+    Jobs keep streaming progress, staged tables and published results below it, never
+    in a machine-local temporary folder, so a lost executor or a restarted application
+    finds them again. The configured folder is used as it is: Spark's own checkpoint
+    data (``DataFrame.checkpoint``) goes to a per-application subfolder of it, which a
+    restarted application would not see.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
