@@ -189,6 +189,26 @@ GROUP BY user_name
 """
 
 
+def policy_unknown_principals(spark: SparkSession, root: str) -> DataFrame:
+    """Principals named in enabled policies but absent from the policy store's list."""
+    return policies.unknown_policy_principals(load(spark, root, "policy_docs"),
+                                              load(spark, root, "principals"))
+
+
+def table_location_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog tables registered with several different locations."""
+    return policies.location_conflicts(load(spark, root, "hive_tables"))
+
+
+TABLE_LOCATION_CONFLICTS_SQL = r"""
+WITH l AS (SELECT schema_name, table_name, regexp_replace(location, '/+$', '') AS location
+           FROM hive_tables WHERE location IS NOT NULL)
+SELECT schema_name, table_name, count(DISTINCT location) AS n_locations,
+       list_sort(list(DISTINCT location)) AS locations
+FROM l GROUP BY schema_name, table_name HAVING count(DISTINCT location) > 1
+"""
+
+
 def unsupported_policy_features(spark: SparkSession, root: str) -> DataFrame:
     """Policies using features the migration does not implement, one row per feature."""
     return policies.unsupported_policy_features(load(spark, root, "policy_docs"))

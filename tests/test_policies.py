@@ -235,3 +235,15 @@ def test_query_as_runs_sql_over_governed_views(policy_docs, memberships, txns, s
     assert joined.count() == 0
     with pytest.raises(PermissionError):
         governance.query_as("nobody", sql, tables, policy_docs, memberships, "retail_lake")
+
+
+def test_unknown_principals_and_location_conflicts(policy_docs, principals, hive_tables, spark):
+    unknown = {(r.principal_type, r.principal) for r in
+               policies.unknown_policy_principals(policy_docs, principals).collect()}
+    assert ("user", "tina") in unknown and ("group", "data_eng") not in unknown
+    assert ("user", "analyst_emea") not in unknown and ("user", "mallory") not in unknown
+    assert policies.location_conflicts(hive_tables).count() == 0
+    moved = hive_tables.unionByName(spark.createDataFrame(
+        [("ops", "orders_1", "hdfs:///archive/orders_1", "EXTERNAL_TABLE")], hive_tables.schema))
+    rows = rows_of(policies.location_conflicts(moved))
+    assert rows == [("ops", "orders_1", 2, ["hdfs:///archive/orders_1", "hdfs:///data/orders_1"])]
