@@ -130,3 +130,17 @@ def test_file_stats_and_mixed_layouts(spark, scratch):
     df.where("amount >= 2 OR amount IS NULL").write.partitionBy("region").parquet(f"{scratch}/new")
     both = tables.read_layouts(spark, [f"{scratch}/old", f"{scratch}/new"], df.schema)
     assert bag(rows_of(both)) == bag(rows_of(df))
+
+
+def test_managed_tables_are_refused(spark, scratch):
+    spark.createDataFrame([("C1", "a", "a@x", "VIP")], CUST).write.parquet(f"{scratch}/files")
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS evolve_managed")
+    spark.sql("CREATE TABLE IF NOT EXISTS evolve_managed.t "
+              "(customer_id STRING, name STRING, email STRING, segment STRING) USING parquet")
+    with pytest.raises(ValueError):
+        evolve.adopt_files(spark, "evolve_managed.t", f"{scratch}/files")
+    with pytest.raises(ValueError):
+        evolve.create_empty_like(spark, spark.read.parquet(f"{scratch}/files"), "evolve_managed.t",
+                                 f"{scratch}/empty")
+    assert spark.table("evolve_managed.t").count() == 0
+    assert spark.read.parquet(f"{scratch}/files").count() == 1
