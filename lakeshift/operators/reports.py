@@ -114,25 +114,34 @@ RUNNING_KEYS = ["distribution_center_id", "product_id"]
 def running_deliveries(deliveries: DataFrame) -> DataFrame:
     """Cumulative delivered quantity per centre and product, ordered by delivery time.
 
-    Rows with equal times share one total (a RANGE frame); NULL times come first. To
-    keep one busy (centre, product) pair from landing in a single task, each pair is cut
-    into daily slices: running sums are computed inside each slice, the totals of
-    earlier slices are added from a small per-slice table, and only that table (one row
-    per pair and day) is windowed over a whole pair.
+    Rows with equal times share one total (a RANGE frame); NULL times come first and
+    equal each other. Built to survive skew:
+
+    1. quantities are summed per (centre, product, time) by a hash aggregate with a
+       map-side step, so any number of rows sharing a time become one row;
+    2. each pair's distinct times are cut into daily slices; running sums run inside a
+       slice, and the totals of earlier slices come from a per-slice table that is the
+       only thing windowed over a whole pair;
+    3. every delivery row picks up the total of its (centre, product, time).
     """
-    kept = (positive_deliveries(deliveries)
-            .withColumn("delivery_date", F.to_date("delivery_time")))
+    kept = positive_deliveries(deliveries).withColumn("delivery_date", F.to_date("delivery_time"))
+    per_time = (kept.groupBy(*RUNNING_KEYS, "delivery_time")
+                .agg(F.sum("quantity_to_delivery").alias("_q"))
+                .withColumn("delivery_date", F.to_date("delivery_time")))
     slice_keys = RUNNING_KEYS + ["delivery_date"]
     in_slice = Window.partitionBy(*slice_keys).orderBy(F.col("delivery_time").asc_nulls_first()) \
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    local = kept.withColumn("_local", F.sum("quantity_to_delivery").over(in_slice))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     earlier = Window.partitionBy(*RUNNING_KEYS).orderBy(F.col("delivery_date").asc_nulls_first()) \
         .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (kept.groupBy(*slice_keys).agg(F.sum("quantity_to_delivery").alias("_slice"))
-               .select(*[F.col(c).alias(f"_o_{c}") for c in slice_keys],
-                       F.coalesce(F.sum("_slice").over(earlier), F.lit(0)).alias("_offset")))
-    cond = [local[c].eqNullSafe(offsets[f"_o_{c}"]) for c in slice_keys]
-    return (local.join(offsets, cond, "inner")
-            .select("delivery_date", "distribution_center_id", "product_id",
-                    "quantity_to_delivery",
-                    (F.col("_local") + F.col("_offset")).cast("bigint").alias("running_quantity")))
+    offsets = (per_time.groupBy(*slice_keys).agg(F.sum("_q").alias("_slice"))
+               .select(*slice_keys, F.coalesce(F.sum("_slice").over(earlier), F.lit(0)).alias("_offset")))
+    local = per_time.select(*slice_keys, "delivery_time", F.sum("_q").over(in_slice).alias("_local"))
+    totals = (local.join(offsets, [local[c].eqNullSafe(offsets[c]) for c in slice_keys])
+              .select(*[local[c].alias(f"_t_{c}") for c in RUNNING_KEYS],
+                      local["delivery_time"].alias("_t_time"),
+                      (local["_local"] + offsets["_offset"]).alias("_running")))
+    cond = ([kept[c].eqNullSafe(totals[f"_t_{c}"]) for c in RUNNING_KEYS]
+            + [kept["delivery_time"].eqNullSafe(totals["_t_time"])])
+    return (kept.join(totals, cond)
+            .select("delivery_date", "distribution_center_id", "product_id", "quantity_to_delivery",
+                    F.col("_running").cast("bigint").alias("running_quantity")))
