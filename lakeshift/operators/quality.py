@@ -57,10 +57,13 @@ def orphan_transactions(transactions: DataFrame, customers: DataFrame,
 def duplicate_ids(df: DataFrame, key: str = "transaction_id") -> DataFrame:
     """Key values on two or more rows: their row count and distinct-row count.
 
-    Rows are first collapsed to distinct rows with a multiplicity, then grouped by key:
-    two hash aggregates instead of a COUNT DISTINCT over a struct.
+    Most keys occur once, so keys are counted first (only the key column is shuffled,
+    after a map-side partial count); the rows of repeated keys are then picked out with
+    a semi-join and reduced to distinct rows with a multiplicity, and grouped by key.
     """
-    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
+                .select(F.col(key).alias("_key")))
+    rows = df.join(repeated, df[key].eqNullSafe(repeated["_key"]), "left_semi")
+    distinct_rows = rows.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     return (distinct_rows.groupBy(key)
-            .agg(F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct_rows"))
-            .where(F.col("n_rows") >= 2))
+            .agg(F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct_rows")))
