@@ -98,13 +98,25 @@ def read_as_of(table: DataFrame, ts) -> DataFrame:
 def snapshot_row_counts(base: DataFrame, batches: DataFrame) -> DataFrame:
     """Row count of the append-only table after each distinct load time.
 
-    Batch rows are counted per load time by a hash aggregate; the running sum then runs
-    over one row per load, which stays small however large the batches are.
+    Batch rows are counted per load time by a hash aggregate. The running count is a
+    two-level prefix sum: within each day of load times (a window per day), plus the
+    totals of earlier days from a table with one row per day, so no single task ever
+    holds every load time.
     """
     n_base = base.count()
-    per_load = batches.groupBy("loaded_at").agg(F.count(F.lit(1)).alias("_n"))
-    upto = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per_load.select("loaded_at", (F.sum("_n").over(upto) + F.lit(n_base)).alias("n_rows"))
+    per_load = (batches.groupBy("loaded_at").agg(F.count(F.lit(1)).alias("_n"))
+                .withColumn("_day", F.to_date("loaded_at")))
+    in_day = Window.partitionBy("_day").orderBy("loaded_at") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier_days = Window.orderBy(F.col("_day").asc_nulls_first()) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    day_offsets = (per_load.groupBy("_day").agg(F.sum("_n").alias("_d"))
+                   .select(F.col("_day").alias("_o_day"),
+                           F.coalesce(F.sum("_d").over(earlier_days), F.lit(0)).alias("_offset")))
+    local = per_load.select("loaded_at", "_day", F.sum("_n").over(in_day).alias("_local"))
+    return (local.join(day_offsets, local["_day"].eqNullSafe(day_offsets["_o_day"]))
+            .select("loaded_at",
+                    (F.col("_local") + F.col("_offset") + F.lit(n_base)).cast("bigint").alias("n_rows")))
 
 
 UPSERT_TIEBREAK = ["segment", "email", "name", "country"]

@@ -144,3 +144,16 @@ def test_managed_tables_are_refused(spark, scratch):
                                  f"{scratch}/empty")
     assert spark.table("evolve_managed.t").count() == 0
     assert spark.read.parquet(f"{scratch}/files").count() == 1
+
+
+def test_snapshot_counts_across_many_days(spark):
+    base = spark.createDataFrame([("C0", None, None, None)], CUST)
+    loads = [dt.datetime(2026, 1, 1) + dt.timedelta(hours=7 * i) for i in range(60)]
+    rows = [("C%d" % i, None, None, None, None, t) for i, t in enumerate(loads) for _ in range(i % 3 + 1)]
+    batches = spark.createDataFrame(rows, BATCH).repartition(5)
+    got = dict(evolve.snapshot_row_counts(base, batches).collect())
+    running, expected = 1, {}
+    for i, t in enumerate(loads):
+        running += i % 3 + 1
+        expected[t] = running
+    assert got == expected
