@@ -216,7 +216,8 @@ def unknown_policy_principals(policy_docs: DataFrame, principals: DataFrame,
     """Users and groups named by enabled policy items that the principal list of
     ``source`` does not know (exact names): their grants would be skipped on migration.
 
-    One row per (policy, principal type, principal) with the kinds of item naming it.
+    One row per (policy, principal type, principal) with the kinds of item naming it,
+    comma-separated.
     """
     named = (policy_items(policy_docs)
              .select("policy_id", "policy_name", "principal_type", "principal", "kind"))
@@ -224,19 +225,20 @@ def unknown_policy_principals(policy_docs: DataFrame, principals: DataFrame,
              .select("principal_type", F.col("name").alias("principal")).distinct())
     return (named.join(known, ["principal_type", "principal"], "left_anti")
             .groupBy("policy_id", "policy_name", "principal_type", "principal")
-            .agg(F.array_sort(F.collect_set("kind")).alias("kinds")))
+            .agg(F.array_join(F.array_sort(F.collect_set("kind")), ",").alias("kinds")))
 
 
 def location_conflicts(hive_tables: DataFrame) -> DataFrame:
     """Catalog tables listed with more than one location, ignoring trailing slashes.
 
     Migration keeps one location per table; these rows show where the listing
-    disagrees with itself. Views (no location) are not counted.
+    disagrees with itself, with the sorted locations comma-separated. Views (no
+    location) are not counted.
     """
     located = (hive_tables.where(F.col("location").isNotNull())
                .select("schema_name", "table_name",
                        F.regexp_replace("location", "/+$", "").alias("location")))
     return (located.groupBy("schema_name", "table_name")
             .agg(F.countDistinct("location").alias("n_locations"),
-                 F.array_sort(F.collect_set("location")).alias("locations"))
+                 F.array_join(F.array_sort(F.collect_set("location")), ",").alias("locations"))
             .where(F.col("n_locations") > 1))

@@ -204,7 +204,7 @@ TABLE_LOCATION_CONFLICTS_SQL = r"""
 WITH l AS (SELECT schema_name, table_name, regexp_replace(location, '/+$', '') AS location
            FROM hive_tables WHERE location IS NOT NULL)
 SELECT schema_name, table_name, count(DISTINCT location) AS n_locations,
-       list_sort(list(DISTINCT location)) AS locations
+       array_to_string(list_sort(list(DISTINCT location)), ',') AS locations
 FROM l GROUP BY schema_name, table_name HAVING count(DISTINCT location) > 1
 """
 

@@ -246,4 +246,4 @@ def test_unknown_principals_and_location_conflicts(policy_docs, principals, hive
     moved = hive_tables.unionByName(spark.createDataFrame(
         [("ops", "orders_1", "hdfs:///archive/orders_1", "EXTERNAL_TABLE")], hive_tables.schema))
     rows = rows_of(policies.location_conflicts(moved))
-    assert rows == [("ops", "orders_1", 2, ["hdfs:///archive/orders_1", "hdfs:///data/orders_1"])]
+    assert rows == [("ops", "orders_1", 2, "hdfs:///archive/orders_1,hdfs:///data/orders_1")]
