@@ -1,4 +1,7 @@
-"""Column expressions: strict timestamps, masks and table patterns."""
+"""Column expressions: strict timestamps, masks and table patterns.
+
+The addresses and names below are made up for the test.
+"""
 
 from __future__ import annotations
 

@@ -3,7 +3,8 @@
 The three core documents grant both analysts and root select on the two tables, filter
 transactions to EU rows for analyst_emea, and mask email for both analysts. Extra
 documents carry the odd cases: a disabled policy, unsupported features, denied access,
-items naming nobody, table patterns.
+items naming nobody, table patterns. All users, groups, addresses and policies here are
+made up for the test.
 """
 
 from __future__ import annotations

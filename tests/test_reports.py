@@ -1,4 +1,7 @@
-"""Reports on small hand-made tables, including the odd rows real exports carry."""
+"""Reports on small hand-made tables, including the odd rows real exports carry.
+
+All rows are made up for the test.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Transfer planning on listings, and real copies between two folders."""
+"""Transfer planning on listings, and real copies between two folders.
+
+Listings and file contents are made up for the test.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Catalog registration, publishing, adoption and evolution, point-in-time reads."""
+"""Catalog registration, publishing, adoption and evolution, point-in-time reads.
+
+Customer names and addresses below are made up for the test.
+"""
 
 from __future__ import annotations
 
