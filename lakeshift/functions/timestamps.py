@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted shape: date, a literal 'T', time, an optional fraction of one to six digits,
-# and no zone designator.
-ISO_LOCAL_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+# and no zone designator; \z (not $) so that a trailing line break is rejected too.
+ISO_LOCAL_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 
 def strict_iso_timestamp(text: Column | str) -> Column:

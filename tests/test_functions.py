@@ -25,6 +25,8 @@ def test_strict_iso_timestamp(spark):
         ("2026-02-30T10:00:00", None),          # no such day
         ("2026-05-15T24:00:00", None),          # no such hour
         ("2026-05-15T14:08:07.1234567", None),  # seven fraction digits
+        ("2026-05-15T14:08:07\n", None),       # trailing line break
+        (" 2026-05-15T14:08:07", None),         # leading space
         ("", None),
         (None, None),
     ]
@@ -54,6 +56,7 @@ def test_mask_email(spark):
             ("a@b@c", sha("a@b@c")),
             ("@example.com", sha("@example.com")),
             ("x@exa mple.com", sha("x@exa mple.com")),
+            ("a@b.com\n", sha("a@b.com\n")),
             ("", sha("")), ("n/a", sha("n/a")), (None, None)]
     df = spark.createDataFrame(rows, "v string, expected string")
     got = df.select(mask_email("v").alias("m"), "expected").collect()
