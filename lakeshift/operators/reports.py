@@ -111,7 +111,7 @@ def delivery_daily_totals(deliveries: DataFrame) -> DataFrame:
 RUNNING_KEYS = ["distribution_center_id", "product_id"]
 
 
-def running_deliveries(deliveries: DataFrame) -> DataFrame:
+def running_deliveries(deliveries: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Cumulative delivered quantity per centre and product, ordered by delivery time.
 
     Rows with equal times share one total (a RANGE frame); NULL times come first and
@@ -123,6 +123,8 @@ def running_deliveries(deliveries: DataFrame) -> DataFrame:
        slice, and the totals of earlier slices come from a per-slice table that is the
        only thing windowed over a whole pair;
     3. every delivery row picks up the total of its (centre, product, time).
+
+    ``carry`` names extra input columns to keep on each output row.
     """
     kept = positive_deliveries(deliveries).withColumn("delivery_date", F.to_date("delivery_time"))
     per_time = (kept.groupBy(*RUNNING_KEYS, "delivery_time")
@@ -144,4 +146,5 @@ def running_deliveries(deliveries: DataFrame) -> DataFrame:
             + [kept["delivery_time"].eqNullSafe(totals["_t_time"])])
     return (kept.join(totals, cond)
             .select("delivery_date", "distribution_center_id", "product_id", "quantity_to_delivery",
-                    F.col("_running").cast("bigint").alias("running_quantity")))
+                    F.col("_running").cast("bigint").alias("running_quantity"),
+                    *[kept[c] for c in (carry or [])]))

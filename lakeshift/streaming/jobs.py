@@ -139,24 +139,33 @@ def streaming_running_deliveries(spark: SparkSession, root: str, n_buckets: int
     """Running delivered quantity per centre and product, kept exact as deliveries arrive
     in any order, late ones included.
 
-    Kept rows are stored by (key bucket, batch id). A micro-batch stores its rows, then
-    recomputes the running totals of the buckets it touched from all their stored rows
-    and overwrites those buckets of the result; other buckets are not read.
+    The result table is stored in key buckets and its rows keep their delivery time and
+    the id of the micro-batch that brought them. A micro-batch reads the buckets its
+    rows hash to, drops rows an earlier attempt of the same batch wrote, adds its own
+    rows, recomputes the running totals of those buckets and overwrites them; other
+    buckets are not read. Each bucket is rewritten whole, so small files do not pile
+    up, and a replayed batch replaces its own rows.
     """
-    d = job_dir(spark, "running_deliveries", root)
-    store, result = f"{d}/kept", f"{d}/result"
+    d = job_dir(spark, "running_deliveries/v2", root)
+    result = f"{d}/result"
     keys = ["distribution_center_id", "product_id"]
+    stored = ["delivery_time", "distribution_center_id", "product_id", "quantity_to_delivery",
+              "batch_id", "bucket"]
 
     def update(batch: DataFrame, batch_id: int) -> None:
         kept = (reports.positive_deliveries(batch).withColumn("bucket", key_bucket(keys, n_buckets))
-                .withColumn("batch_id", F.lit(batch_id)))
+                .withColumn("batch_id", F.lit(batch_id).cast("bigint")).select(*stored))
         touched = [r.bucket for r in kept.select("bucket").distinct().collect()]
         if not touched:
             return
-        overwrite_partitions(kept, store, ["bucket", "batch_id"])
-        rows = spark.read.parquet(store).where(F.col("bucket").isin(touched))
-        totals = reports.running_deliveries(rows).withColumn("bucket", key_bucket(keys, n_buckets))
-        overwrite_partitions(totals, result, ["bucket"])
+        rows = kept
+        if exists(spark, result):
+            current = (spark.read.parquet(result)
+                       .where(F.col("bucket").isin(touched) & (F.col("batch_id") != F.lit(batch_id)))
+                       .select(*stored))
+            rows = current.unionByName(kept)
+        totals = reports.running_deliveries(rows, carry=["delivery_time", "batch_id", "bucket"])
+        overwrite_partitions(totals.checkpoint(eager=True), result, ["bucket"])
 
     source = stream_parquet(spark, table_path(root, "deliveries"), max_files_per_trigger)
     run_available(source.writeStream.foreachBatch(update), f"{d}/checkpoint")
