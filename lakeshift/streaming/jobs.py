@@ -181,24 +181,34 @@ def streaming_lake_sync(spark: SparkSession, root: str, src_root: str | None = N
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Periodic incremental transfer driven by a stream of listing entries.
 
-    Entries are stored by (path bucket, batch id); a micro-batch re-plans the buckets
-    it touched from all their entries. With ``src_root`` and ``dst_root`` it then copies
+    Entries are kept in path buckets, one row per (side, path), the latest batch's entry
+    winning. A micro-batch merges its entries into the buckets they hash to, rewrites
+    those buckets, and re-plans them. With ``src_root`` and ``dst_root`` it then copies
     the files planned as copy or overwrite that the copy log does not already hold with
     the same source size and checksum, so a restart copies no file twice. Without roots
     it only plans.
     """
-    d = job_dir(spark, "lake_sync", root)
+    d = job_dir(spark, "lake_sync/v2", root)
     entries, plan_path, log = f"{d}/entries", f"{d}/plan", f"{d}/copied"
     bucket = key_bucket(["rel_path"], n_buckets)
+    cols = ["side", "rel_path", "n_bytes", "checksum", "batch_id", "bucket"]
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        e = batch.withColumn("bucket", bucket).withColumn("batch_id", F.lit(batch_id))
-        touched = [r.bucket for r in e.select("bucket").distinct().collect()]
+        new = (batch.withColumn("bucket", bucket)
+               .withColumn("batch_id", F.lit(batch_id).cast("bigint")).select(*cols))
+        touched = [r.bucket for r in new.select("bucket").distinct().collect()]
         if not touched:
             return
-        overwrite_partitions(e, entries, ["bucket", "batch_id"])
-        listing = spark.read.parquet(entries).where(F.col("bucket").isin(touched))
-        plan = sync.plan_incremental(listing).withColumn("bucket", bucket)
+        rows = new
+        if exists(spark, entries):
+            rows = spark.read.parquet(entries).where(F.col("bucket").isin(touched)).select(*cols) \
+                .unionByName(new)
+        latest = (rows.groupBy("side", "rel_path")
+                  .agg(F.max(F.struct("batch_id", "n_bytes", "checksum", "bucket")).alias("_e"))
+                  .select("side", "rel_path", "_e.n_bytes", "_e.checksum", "_e.batch_id", "_e.bucket"))
+        latest = latest.checkpoint(eager=True)
+        overwrite_partitions(latest, entries, ["bucket"])
+        plan = sync.plan_incremental(latest).withColumn("bucket", bucket)
         overwrite_partitions(plan, plan_path, ["bucket"])
         if src_root and dst_root:
             todo = (spark.read.parquet(plan_path).where(F.col("bucket").isin(touched))
