@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeshift.operators import governance, migration, policies, reports
-from lakeshift.session import work_dir
+from lakeshift.session import job_dir
 from lakeshift.sources.lake import load
 
 SOURCE_DATABASE = "retail_lake"
@@ -220,7 +220,7 @@ def policy_extract(spark: SparkSession, root: str, location: str | None = None)
     Writes the rules and the quarantine (with reasons) below ``location`` and returns
     the rules read back.
     """
-    out = location or work_dir(spark, "policy_extract", unique=False)
+    out = location or job_dir(spark, "policy_extract", root)
     rules, quarantine = policies.flatten_policies(load(spark, root, "policy_docs"))
     quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
     rules.write.mode("overwrite").parquet(f"{out}/rules")
@@ -352,7 +352,7 @@ def permissions_apply(spark: SparkSession, root: str, location: str | None = Non
     The new permissions table replaces the one at ``location``; it is computed from the
     current grants before anything is written, then read back.
     """
-    out = location or work_dir(spark, "target_permissions", unique=False)
+    out = location or job_dir(spark, "target_permissions", root)
     result = migration.apply_permissions(load(spark, root, "target_grants"), _planned(spark, root))
     result.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

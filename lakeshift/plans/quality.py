@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshift.operators import compare, quality
-from lakeshift.session import work_dir
+from lakeshift.session import job_dir
 from lakeshift.sources.lake import load
 
 
@@ -19,7 +19,7 @@ def ingest_transactions_validated(spark: SparkSession, root: str,
     same pass. Checks that clean plus quarantined rows equal the input, and returns
     the clean rows.
     """
-    out = location or work_dir(spark, "ingest_transactions", unique=False)
+    out = location or job_dir(spark, "ingest_transactions", root)
     raw = load(spark, root, "txns")
     checked = quality.validate_transactions(raw).withColumn("valid", F.col("reason").isNull())
     checked.write.mode("overwrite").partitionBy("valid").parquet(out)

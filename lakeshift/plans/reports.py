@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeshift.operators import reports
 from lakeshift.operators.explore import preview
-from lakeshift.session import work_dir
+from lakeshift.session import job_dir
 from lakeshift.sources.catalog import publish_table, query_views
 from lakeshift.sources.lake import load
 from lakeshift.sources.parquet import read_parquet, write_parquet
@@ -25,7 +25,7 @@ def revenue_report_job(spark: SparkSession, root: str, table: str = REPORT_TABLE
     txns = read_parquet(spark, f"{root.rstrip('/')}/txns.parquet")
     shoppers = read_parquet(spark, f"{root.rstrip('/')}/shoppers.parquet")
     report = reports.revenue_by_segment(txns, shoppers)
-    return publish_table(report, table, location or work_dir(spark, "revenue_report", unique=False))
+    return publish_table(report, table, location or job_dir(spark, "revenue_report", root))
 
 
 REVENUE_BY_SEGMENT_SQL = """
@@ -108,7 +108,7 @@ def running_deliveries_report(spark: SparkSession, root: str,
 
     The report replaces the previous one at ``location``; the result is read back.
     """
-    out = location or work_dir(spark, "running_deliveries", unique=False)
+    out = location or job_dir(spark, "running_deliveries", root)
     write_parquet(reports.running_deliveries(load(spark, root, "deliveries")), out)
     return spark.read.parquet(out)
 

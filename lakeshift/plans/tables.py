@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeshift.operators import evolve
-from lakeshift.session import work_dir
+from lakeshift.session import job_dir
 from lakeshift.sources.catalog import publish_table, register_external_table, quote_name
 from lakeshift.sources.lake import load
 
@@ -60,7 +60,7 @@ def customer_upsert(spark: SparkSession, root: str, table: str = "lake_current.c
     """
     merged = evolve.latest_per_key(load(spark, root, "shoppers"),
                                    load(spark, root, "shopper_batches"))
-    return publish_table(merged, table, location or work_dir(spark, "customer_upsert", unique=False))
+    return publish_table(merged, table, location or job_dir(spark, "customer_upsert", root))
 
 
 CUSTOMER_UPSERT_SQL = """

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,3 +39,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def job_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The stable folder of one job over one source (a lake root): its published output,
+    staged data and streaming progress. Keyed by the source so that the same job over
+    another lake never overwrites it."""
+    key = hashlib.sha1(source.encode()).hexdigest()[:12]
+    return work_dir(spark, f"{job}/{key}", unique=False)

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lakeshift.session import path_exists, work_dir
+from lakeshift.session import job_dir as session_job_dir
+from lakeshift.session import path_exists
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -35,12 +34,8 @@ def stream_parquet(spark: SparkSession, path: str, max_files_per_trigger: int |
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
-    """The stable folder of one streaming job over one source: checkpoint and outputs.
-
-    Keyed by the source so that the same job over another lake gets its own progress.
-    """
-    key = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return work_dir(spark, f"streams/{job}/{key}", unique=False)
+    """The stable folder of one streaming job over one source: checkpoint and outputs."""
+    return session_job_dir(spark, f"streams/{job}", source)
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None = None):
