@@ -6,25 +6,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshift.operators import compare, quality
-from lakeshift.session import job_dir
+from lakeshift.session import job_dir, path_exists
+from lakeshift.sources.catalog import quote_name, register_external_table
 from lakeshift.sources.lake import load
 
 
-def ingest_transactions_validated(spark: SparkSession, root: str,
-                                  location: str | None = None) -> DataFrame:
+CLEAN_COLUMNS = ("transaction_id STRING, customer_id STRING, amount DOUBLE, region STRING, "
+                 "event_time TIMESTAMP_NTZ")
+QUARANTINE_COLUMNS = ("transaction_id STRING, customer_id STRING, amount DOUBLE, region STRING, "
+                      "timestamp STRING, reason STRING")
+
+
+def ingest_transactions_validated(spark: SparkSession, root: str, location: str | None = None,
+                                  namespace: str = "lake_quality") -> DataFrame:
     """Type raw transactions and quarantine rows that fail validation.
 
-    One scan of the input is written once, partitioned by validity, so the clean table
-    (typed ``event_time``) and the quarantine (raw columns and a reason) come from the
-    same pass. Checks that clean plus quarantined rows equal the input, and returns
-    the clean rows.
+    One scan of the input is written once, partitioned by validity; the two partitions
+    are then registered as ``<namespace>.transactions_clean`` (typed ``event_time``) and
+    ``<namespace>.transactions_quarantine`` (raw columns and a reason), each with its
+    declared columns. Checks that clean plus quarantined rows equal the input, and
+    returns the clean table.
     """
     out = location or job_dir(spark, "ingest_transactions", root)
     raw = load(spark, root, "txns")
     checked = quality.validate_transactions(raw).withColumn("valid", F.col("reason").isNull())
     checked.write.mode("overwrite").partitionBy("valid").parquet(out)
-    written = spark.read.parquet(out)
-    clean, quarantine = quality.split_valid(written)
+    tables = {}
+    for name, part, columns in (("transactions_clean", "valid=true", CLEAN_COLUMNS),
+                                ("transactions_quarantine", "valid=false", QUARANTINE_COLUMNS)):
+        path = f"{out}/{part}"
+        if not path_exists(spark, path):
+            spark.createDataFrame([], columns).write.mode("overwrite").parquet(path)
+        full = f"{namespace}.{name}"
+        spark.sql(f"DROP TABLE IF EXISTS {quote_name(full)}")
+        register_external_table(spark, full, path, columns)
+        tables[name] = spark.table(full)
+    clean, quarantine = tables["transactions_clean"], tables["transactions_quarantine"]
     n_in, n_clean, n_bad = raw.count(), clean.count(), quarantine.count()
     if n_in != n_clean + n_bad:
         raise RuntimeError(f"validation lost rows: {n_in} in, {n_clean} clean, {n_bad} quarantined")

@@ -25,12 +25,17 @@ def test_customer_upsert_rerun_changes_nothing(spark, data_dir, scratch):
 
 def test_ingest_writes_clean_and_quarantine(spark, data_dir, scratch):
     root = f"{data_dir}/odd"
-    clean = quality.ingest_transactions_validated(spark, root, f"{scratch}/ingest")
-    quarantine = spark.read.parquet(f"{scratch}/ingest").where(~F.col("valid"))
+    clean = quality.ingest_transactions_validated(spark, root, f"{scratch}/ingest", "ingest_test")
+    quarantine = spark.table("ingest_test.transactions_quarantine")
+    assert clean.columns == ["transaction_id", "customer_id", "amount", "region", "event_time"]
+    assert quarantine.columns[-1] == "reason"
     total = spark.read.parquet(f"{root}/txns.parquet").count()
-    assert clean.count() + quarantine.count() == total
+    n_clean, n_bad = clean.count(), quarantine.count()
+    assert n_clean + n_bad == total
     assert quarantine.where(F.col("reason").isNull()).count() == 0
     assert clean.where(F.col("event_time").isNull()).count() == 0
+    again = quality.ingest_transactions_validated(spark, root, f"{scratch}/ingest", "ingest_test")
+    assert again.count() == n_clean
 
 
 def test_running_report_replaces_old_dataset(spark, data_dir, scratch):
