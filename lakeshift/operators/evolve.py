@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeshift.sources.catalog import _namespace_of, _sql_string, ensure_namespace, quote_name
+from lakeshift.sources.catalog import namespace_of, sql_string, ensure_namespace, quote_name
 
 
 def _is_external(spark: SparkSession, name: str) -> bool:
@@ -29,7 +29,7 @@ def create_empty_like(spark: SparkSession, source: DataFrame, name: str, path: s
     An earlier external table of that name is dropped first (its files stay); a managed
     one is refused, because dropping it would delete its data.
     """
-    ns = _namespace_of(name)
+    ns = namespace_of(name)
     if ns:
         ensure_namespace(spark, ns)
     if spark.catalog.tableExists(name):
@@ -55,7 +55,7 @@ def adopt_files(spark: SparkSession, name: str, path: str) -> tuple[int, int]:
     files_schema = spark.read.parquet(path).schema
     if _shape(files_schema) != _shape(spark.table(name).schema):
         raise ValueError(f"schema of files at {path} differs from table {name}")
-    spark.sql(f"ALTER TABLE {quote_name(name)} SET LOCATION {_sql_string(path)}")
+    spark.sql(f"ALTER TABLE {quote_name(name)} SET LOCATION {sql_string(path)}")
     spark.catalog.refreshTable(name)
     return before, spark.table(name).count()
 
