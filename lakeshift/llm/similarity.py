@@ -6,6 +6,10 @@ agree completely on some part. Each set therefore emits one signature for each p
 of its elements there, and only sets that share a signature are compared. No similar pair
 can be missed.
 
+Texts that quote the same passage share a signature now and then. A parity sketch, a few bits
+for each element, tells nearly all of them apart: sets that differ in ``k`` elements differ
+in at most ``k`` bits. Whole sets move and are compared only where sketches allow a link.
+
 Sets of very different sizes are never similar, so signatures are made for bands of sizes:
 a set takes part in its own band and in those where a larger partner may lie.
 """
@@ -13,12 +17,13 @@ a set takes part in its own band and in those where a larger partner may lie.
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from math import exp
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,8 +42,8 @@ SLICE_BYTES = 2 << 20
 #: Sets, and elements of sets, that one comparison task holds for each of its two blocks.
 BLOCK_SETS, BLOCK_ELEMENTS = 128, 1_000_000
 
-#: Beyond so many sets a candidate component is compared signature by signature.
-LARGE_COMPONENT = 16_384
+#: Sketches that one task compares for each of its two blocks.
+BLOCK_SKETCHES = 512
 
 #: Bits of the filter that spares most texts a second hashing (1 MB, whatever the corpus).
 FILTER_BITS = 1 << 23
@@ -90,8 +95,16 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
+def parity_sketch(elements: np.ndarray) -> bytes:
+    """For each of two to four bits an element, whether an odd number of elements fall there."""
+    bits = max(64, 2 << (max(1, len(elements)) - 1).bit_length())
+    slots = (elements & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits(np.bincount(slots, minlength=bits) & 1, bitorder="little").tobytes()
+
+
 def document_sets(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, set_id (a hash of the set; null if empty) and signatures."""
+    """doc_id, n_shingles, set_id (a hash of the set; null if empty), sketch and
+    signatures."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
@@ -100,11 +113,12 @@ def document_sets(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(keys.view(np.int64), mask=np.array([not len(s) for s in sets])),
+                    pa.array([parity_sketch(s) for s in sets], pa.binary()),
                     pa.array([signatures(s, percent).view(np.int64) for s in sets], pa.list_(pa.int64()))],
-                    names=["doc_id", "n_shingles", "set_id", "signatures"])
+                    names=["doc_id", "n_shingles", "set_id", "sketch", "signatures"])
 
     return (docs.select(F.col("doc_id").cast("long"), "text")
-            .mapInArrow(run, "doc_id BIGINT, n_shingles BIGINT, set_id BIGINT, signatures ARRAY<BIGINT>"))
+            .mapInArrow(run, "doc_id BIGINT, n_shingles BIGINT, set_id BIGINT, sketch BINARY, signatures ARRAY<BIGINT>"))
 
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,11 +156,38 @@ def shared_signatures(sets: DataFrame) -> DataFrame:
     return found.where("other IS NOT NULL").unionByName(ends.where("first != other"))
 
 
-def similar_within(ids: np.ndarray, blocks: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect whatever is connected among ``sets``, as two arrays of ids.
+def _spanning(ids: np.ndarray, blocks: np.ndarray, linked: Callable[[int], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Links, as two arrays of ids, that connect what ``linked`` connects: it tells for one
+    position which others it is similar to. Of several blocks, only different ones are
+    compared: each block meets itself elsewhere."""
+    apart, left = bool((blocks != blocks[0]).any()), np.ones(len(ids), bool)
+    firsts, others = [], []
+    while left.any():
+        reached = [int(np.argmax(left))]
+        left[reached[0]] = False
+        for node in reached:
+            if not left.any():
+                break
+            new = np.flatnonzero(linked(node) & left & (not apart or blocks != blocks[node]))
+            left[new] = False
+            reached.extend(new.tolist())
+        firsts += [ids[reached[0]]] * (len(reached) - 1)
+        others += ids[reached[1:]].tolist()
+    return np.array(firsts, np.int64), np.array(others, np.int64)
 
-    Sets in different blocks are compared, and those of one block if there is only one.
-    """
+
+def maybe_similar(ids: np.ndarray, blocks: np.ndarray, sizes: np.ndarray, sketches: list[bytes],
+                  percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect all sets whose sketches don't rule out their similarity."""
+    width = min(map(len, sketches)) // 8
+    rows = np.stack([np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, width)) for s in sketches])
+    return _spanning(ids, blocks, lambda i: (
+        (100 + percent) * np.bitwise_count(rows ^ rows[i]).sum(axis=1, dtype=np.int64)
+        <= (100 - percent) * (sizes + sizes[i])))
+
+
+def similar_within(ids: np.ndarray, blocks: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect all similar ones among ``sets``."""
     sizes = np.array([len(s) for s in sets], np.int64)
     elements, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)[1:]
     owner = np.repeat(np.arange(len(sets)), sizes)
@@ -161,34 +202,66 @@ def similar_within(ids: np.ndarray, blocks: np.ndarray, sets: list[np.ndarray],
         there = np.zeros((len(sets), min(width, n_columns - at)), np.float32)
         there[owner[a:b], column[a:b] - at] = 1
         common += there @ there.T
-    linked = (100 + percent) * common >= percent * (sizes[:, None] + sizes[None, :])
-    if len(set(blocks.tolist())) > 1:
-        linked &= blocks[:, None] != blocks[None, :]
-    left, firsts, others = np.ones(len(sets), bool), [], []
-    while left.any():
-        start = int(np.argmax(left))
-        left[start] = False
-        reached = [start]
-        for node in reached:
-            new = np.flatnonzero(linked[node] & left)
-            left[new] = False
-            reached.extend(new.tolist())
-            firsts += [ids[start]] * len(new)
-            others += ids[new].tolist()
-    return np.array(firsts, np.int64), np.array(others, np.int64)
+    return _spanning(ids, blocks, lambda i: (100 + percent) * common[i] >= percent * (sizes + sizes[i]))
 
 
-def _tasks(members: DataFrame) -> DataFrame:
+def _tasks(members: DataFrame, most: int) -> DataFrame:
     """Deal ``members`` (unit, id, n_shingles) into comparison tasks: (unit, low, high, block,
-    id). A unit of many or large sets is split into blocks, and every two blocks meet once."""
+    id). A unit of more than ``most`` or of large sets is split into blocks, and every two
+    blocks meet once."""
     sizes = members.groupBy("unit").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_ELEMENTS)).cast("int").alias("blocks"))
+        F.ceil(F.count("*") / most), F.ceil(F.sum("n_shingles") / BLOCK_ELEMENTS)).cast("int").alias("blocks"))
     return (members.join(sizes, "unit")
             .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .select("unit", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "block", "id"))
 
 
+def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """Tables of whole groups from a partition sorted by ``keys``, about a batch at a time."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        last = [batch.column(k)[-1] for k in keys]
+        same = np.logical_and.reduce([pc.equal(batch.column(k), v).to_numpy(zero_copy_only=False) for k, v in zip(keys, last, strict=True)])
+        start = int(np.argmax(same))
+        if start or (held and any(held[-1].column(k)[-1] != v for k, v in zip(keys, last, strict=True))):
+            yield pa.Table.from_batches([*held, batch.slice(0, start)])
+            held = []
+        held.append(batch.slice(start))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def possible_links(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """(first, other): links that connect all sets that share a signature and may be similar by
+    their sketches. ``pairs`` comes from shared_signatures. Signatures with the same members
+    are compared once."""
+    groups = pairs.groupBy("signature").agg(F.min("first").alias("first"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("other")).alias("all"))
+    chosen = groups.groupBy("first", "n", "all").agg(F.min("signature").alias("signature")).select("signature")
+    members = (pairs.join(chosen, "signature", "left_semi")
+               .select(F.col("signature").alias("unit"), F.explode(F.array("first", "other")).alias("id")).distinct()
+               .join(classes.select("id", "n_shingles"), "id"))
+    keys = ["unit", "low", "high"]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _groups(batches, keys):
+            ids, blocks, sizes = (table.column(c).to_numpy() for c in ("id", "block", "n_shingles"))
+            sketches = table.column("sketch").to_pylist()
+            new = np.logical_or.reduce([np.diff(table.column(k).to_numpy(), prepend=0) != 0 for k in keys])
+            new[0] = True
+            starts = np.flatnonzero(new).tolist()
+            found = [maybe_similar(ids[a:b], blocks[a:b], sizes[a:b], sketches[a:b], percent)
+                     for a, b in zip(starts, [*starts[1:], len(ids)], strict=True) if b - a > 1]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], names=["first", "other"])
+
+    return (_tasks(members, BLOCK_SKETCHES).join(classes.select("id", "n_shingles", "sketch"), "id")
+            .repartition(*keys).sortWithinPartitions(*keys)
+            .mapInArrow(compare, "first BIGINT, other BIGINT").distinct())
+
+
 def _sets_of(docs: DataFrame, ids: DataFrame, shingle: int) -> DataFrame:
     """(id, elements) of the documents in ``ids``, and of a few more.
 
@@ -226,25 +299,18 @@ def similar_documents(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     docs = docs.select("doc_id", "text")
     rows = staged(document_sets(docs, shingle, percent), "shingle-sets")
     classes = (rows.where("set_id IS NOT NULL").groupBy("set_id", "n_shingles")
-               .agg(F.min("doc_id").alias("id"), F.any_value("signatures").alias("signatures")))
-    pairs = staged(shared_signatures(classes.where("id IS NOT NULL")), "signature-links")
-    near = connected_components(pairs.select("first", "other"))
-    sizes = classes.select("id", "n_shingles")
-    members = staged(near.join(sizes, "id").select(F.col("component").alias("unit"), "id", "n_shingles"), "candidates")
-    large = members.groupBy("unit").count().where(F.col("count") > LARGE_COMPONENT).select("unit")
-    tasks = _tasks(members.join(large, "unit", "left_anti"))
-    if not large.isEmpty():
-        both = pairs.select("signature", F.explode(F.array("first", "other")).alias("id")).distinct()
-        tasks = tasks.unionByName(_tasks(
-            both.join(members.join(large, "unit", "left_semi").select("id", "n_shingles"), "id")
-            .withColumnRenamed("signature", "unit")))
+               .agg(F.min("doc_id").alias("id"), F.min_by(F.struct("sketch", "signatures"), "doc_id").alias("of")))
+    pairs = shared_signatures(classes.where("id IS NOT NULL").select("id", "of.signatures"))
+    classes = staged(classes.select("set_id", "n_shingles", "id", "of.sketch"), "classes")
+    near = connected_components(possible_links(pairs, classes, percent))
+    members = staged(near.join(classes, "id").select(F.col("component").alias("unit"), "id", "n_shingles"), "candidates")
 
     def compare(table: pa.Table) -> pa.Table:
         sets = [np.frombuffer(e, np.uint64) for e in table.column("elements").to_pylist()]
         found = similar_within(table.column("id").to_numpy(), table.column("block").to_numpy(), sets, percent)
         return pa.table(dict(zip(("first", "other"), found, strict=True)))
 
-    links = (tasks.join(_sets_of(docs, members, shingle), "id").groupBy("unit", "low", "high")
+    links = (_tasks(members, BLOCK_SETS).join(_sets_of(docs, members, shingle), "id").groupBy("unit", "low", "high")
              .applyInArrow(compare, "first BIGINT, other BIGINT"))
     linked = connected_components(links)
     lowest = (classes.select("set_id", "n_shingles", "id").join(linked, "id", "left")
