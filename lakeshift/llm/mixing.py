@@ -15,7 +15,7 @@ from lakeshift.llm.staging import staged
 from lakeshift.sources.lake import load
 
 #: Steps of the ranking, from first to last. The cut is looked for in one step only.
-STEPS = 65_536
+STEPS = 4_096
 
 
 def word_count(text: str = "text") -> Column:
@@ -62,7 +62,7 @@ def mix_sources(docs: DataFrame, weights: list[float], most: int = 3, seed: int
     ranked = (docs.alias("d").join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
               .select("d.*", "source_size", "target", whole.alias("whole"),
                       F.greatest(F.lit(0.0), ratio - whole).alias("part"), draw.alias("draw"))
-              .withColumn("rank", chance / (1 - chance) / (part / F.greatest(1 - part, F.lit(1e-9))))
+              .withColumn("rank", F.when(part > 0, chance / (1 - chance) * (1 - part) / part))
               .withColumn("step", F.floor(F.col("rank") / (1 + F.col("rank")) * STEPS)))
     steps = ranked.where("size > 0 AND part > 0").groupBy("source", "step").agg(
         F.sum("size").alias("words"), F.first("source_size").alias("source_size"), F.first("part").alias("part"))

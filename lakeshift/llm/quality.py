@@ -123,7 +123,7 @@ def estimate_trust(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100)
 def judge_quality(statistics: DataFrame) -> DataFrame:
     """``statistics`` with ``quality``, the probability that a text is good. The driver sees one
     count for each combination of votes, of which there are at most 3 ** 7."""
-    rules = votes()
+    statistics, rules = staged(statistics, "text-statistics"), votes()
     found = statistics.groupBy(*(vote.alias(name) for name, vote in rules.items())).count().collect()
     if not found:
         return statistics.withColumn("quality", F.lit(0.5))
@@ -135,7 +135,7 @@ def judge_quality(statistics: DataFrame) -> DataFrame:
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Statistics and verdict of every document of a lake root. Texts of fewer than 20 words, or
     with more than 30% of their words repeated, fail outright; the votes decide on the rest."""
-    found = judge_quality(staged(text_statistics(load(spark, root, "documents")), "text-statistics"))
+    found = judge_quality(text_statistics(load(spark, root, "documents")))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                         failed.alias("base_failed"), (~failed & (F.col("quality") >= 0.5)).alias("kept"), "quality")

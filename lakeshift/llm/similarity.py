@@ -54,14 +54,15 @@ def bands(percent: int) -> list[tuple[int, int]]:
     """(smallest size, parts) of each band, for a similarity of ``percent`` per cent.
 
     The parts exceed the largest difference within the band by enough to leave, besides the
-    parts that are likely to be empty, at least one on which a similar pair agrees.
+    parts that are likely to be empty, at least one on which a similar pair agrees. For a low
+    similarity no number of parts does; signatures() then counts empty parts too.
     """
     found, low = [], 1
     while low < 1 << 40:
         high = max(low, int(low * BAND))
         differ = (100 - percent) * 2 * high // (100 + percent)
         parts, smallest = differ + 1, max(1, low * percent // 100)
-        while differ and parts - differ <= 1.3 * parts * exp(-smallest / parts) + (differ > 3):
+        while differ and parts < 2 * differ + 4 and parts - differ <= 1.3 * parts * exp(-smallest / parts) + (differ > 3):
             parts += max(1, parts // 64)
         found.append((low, parts if differ else 0))
         low = high + 1
