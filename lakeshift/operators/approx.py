@@ -18,9 +18,11 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_by(df: DataFrame, group: str, column: str, alias: str) -> DataFrame:
-    """Estimated distinct non-NULL ``column`` values per ``group`` (NULL its own group)."""
+    """Estimated distinct non-NULL ``column`` values per ``group`` (NULL its own group).
+
+    The sketch leaves out empty strings, so every value is counted behind a sign."""
     return (df.groupBy(group)
-            .agg(F.hll_sketch_agg(column, HLL_LG_K).alias("_sketch"))
+            .agg(F.hll_sketch_agg(F.concat(F.lit("="), F.col(column).cast("string")), HLL_LG_K).alias("_sketch"))
             .select(group, F.hll_sketch_estimate("_sketch").cast("double").alias(alias)))
 
 

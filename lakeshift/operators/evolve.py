@@ -60,16 +60,25 @@ def adopt_files(spark: SparkSession, name: str, path: str) -> tuple[int, int]:
     return before, spark.table(name).count()
 
 
-def append_rows(spark: SparkSession, name: str, rows: DataFrame) -> int:
+def append_rows(spark: SparkSession, name: str, rows: DataFrame, loaded_at=None) -> int:
     """Append ``rows`` to table ``name``, matching columns by name; returns the new count.
 
-    Columns the table has and the rows lack are written as NULL.
+    Names match as everywhere in the session: whatever their case, unless it is set to be
+    case-sensitive. Columns the table has and the rows lack are written as NULL; a column
+    the table lacks, or a name that fits twice, is refused, so that no value gets lost.
+    ``loaded_at`` stamps the rows with their load time, which point-in-time reads go by.
     """
-    table_schema = spark.table(name).schema
-    missing = [f for f in table_schema.fields if f.name not in rows.columns]
-    for f in missing:
-        rows = rows.withColumn(f.name, F.lit(None).cast(f.dataType))
-    rows.select(*[F.col(f.name).cast(f.dataType) for f in table_schema.fields]) \
+    if loaded_at is not None:
+        rows = rows.withColumn("loaded_at", F.lit(loaded_at))
+    exact = spark.conf.get("spark.sql.caseSensitive") == "true"
+    key = (lambda c: c) if exact else str.lower
+    fields = {key(f.name): f for f in spark.table(name).schema.fields}
+    given = [key(c) for c in rows.columns]
+    unknown = [c for c in rows.columns if key(c) not in fields]
+    if unknown or len(set(given)) < len(given):
+        raise ValueError(f"table {name} cannot take the columns {unknown or rows.columns}")
+    rows.select(*[(F.col(quote_name(f.name)) if c in given else F.lit(None)).cast(f.dataType).alias(f.name)
+                  for c, f in fields.items()]) \
         .write.format("parquet").mode("append").saveAsTable(name)
     spark.catalog.refreshTable(name)
     return spark.table(name).count()

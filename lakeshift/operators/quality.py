@@ -49,21 +49,22 @@ def dedupe_rows(df: DataFrame) -> DataFrame:
 
 def orphan_transactions(transactions: DataFrame, customers: DataFrame,
                         on: str = "customer_id") -> DataFrame:
-    """Transactions whose customer key is NULL or matches no customer exactly."""
-    known = customers.select(on).where(F.col(on).isNotNull()).distinct()
+    """Transactions whose customer key is NULL or matches no customer exactly.
+
+    The customers are not reduced to distinct keys first: an aggregate beneath the join would
+    keep adaptive execution from splitting a customer with a large share of the rows.
+    """
+    known = customers.select(on).where(F.col(on).isNotNull())
     return transactions.join(known, on, "left_anti").select(*transactions.columns)
 
 
 def duplicate_ids(df: DataFrame, key: str = "transaction_id") -> DataFrame:
     """Key values on two or more rows: their row count and distinct-row count.
 
-    Most keys occur once, so keys are counted first (only the key column is shuffled,
-    after a map-side partial count); the rows of repeated keys are then picked out with
-    a semi-join and reduced to distinct rows with a multiplicity, and grouped by key.
+    Rows are shuffled once, by key; distinct rows with their multiplicity and then keys are
+    counted where they lie.
     """
-    repeated = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
-                .select(F.col(key).alias("_key")))
-    rows = df.join(repeated, df[key].eqNullSafe(repeated["_key"]), "left_semi")
-    distinct_rows = rows.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    distinct_rows = df.repartition(key).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     return (distinct_rows.groupBy(key)
-            .agg(F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct_rows")))
+            .agg(F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct_rows"))
+            .where(F.col("n_rows") >= 2))

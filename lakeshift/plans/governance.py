@@ -365,7 +365,7 @@ def target_transactions_as_user(spark: SparkSession, root: str,
     ``identities`` (a user's and its groups' principal strings); by default, to the first
     principal holding a grant on the table."""
     grants = load(spark, root, "target_grants")
-    who = list(identities) if identities else migration.first_grantee(grants, table)
+    who = migration.first_grantee(grants, table) if identities is None else list(identities)
     return migration.target_read_rows(load(spark, root, "txns"), grants, table, who)
 
 
@@ -376,5 +376,5 @@ def target_customers_as_user(spark: SparkSession, root: str,
     their readers and withheld from others; by default, as the first principal holding
     a grant on the table sees them."""
     grants = load(spark, root, "target_grants")
-    who = list(identities) if identities else migration.first_grantee(grants, table)
+    who = migration.first_grantee(grants, table) if identities is None else list(identities)
     return migration.target_read_tagged(load(spark, root, "shoppers"), grants, table, who)
