@@ -45,8 +45,10 @@ def fitting_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
 
 
 def _ngrams(text: Column) -> Column:
-    starts = lambda n: F.when(F.length(text) >= n, F.sequence(F.lit(1), F.length(text) - n + 1)).otherwise(F.array().cast("array<int>"))
-    return F.concat(*(F.transform(starts(n), lambda at, n=F.lit(n): F.substring(text, at, n)) for n in LENGTHS))
+    def of(n: int) -> Column:
+        starts = F.when(F.length(text) >= n, F.sequence(F.lit(1), F.length(text) - n + 1)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda at: F.substring(text, at, F.lit(n)))
+    return F.concat(*map(of, LENGTHS))
 
 
 def with_features(urls: DataFrame) -> DataFrame:
