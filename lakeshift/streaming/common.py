@@ -1,10 +1,10 @@
-"""Stream sources, job folders and idempotent partition writes."""
+"""Stream sources, job folders and stores that take each micro-batch once."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from lakeshift.session import job_dir as session_job_dir
 from lakeshift.session import path_exists
@@ -50,16 +50,15 @@ def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None =
     return query
 
 
-def key_bucket(cols: list[str], n_buckets: int) -> Column:
-    """A stable bucket number in [0, n_buckets) from a hash of the key columns."""
-    return F.pmod(F.xxhash64(*cols), F.lit(n_buckets)).cast("int")
+def store_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write the rows of one micro-batch to a folder of its own below ``path``.
 
-
-def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Write ``df`` into ``path``, replacing only the partitions it contains."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_cols).parquet(path))
+    No batch touches what another one wrote: a stop while writing costs that batch alone,
+    and its replay replaces it.
+    """
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path)
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """What a stream has stored at ``path`` so far, without rows if that is nothing."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)

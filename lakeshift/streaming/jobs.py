@@ -4,83 +4,66 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from lakeshift.functions.numbers import as_money
 from lakeshift.operators import evolve, governance, reports, sync
 from lakeshift.sources.lake import load, table_path
-from lakeshift.streaming.common import (exists, job_dir, key_bucket, overwrite_partitions,
-                                        run_available, stream_parquet)
+from lakeshift.streaming.common import job_dir, read_stored, run_available, store_batch, stream_parquet
 
-DEFAULT_BUCKETS = 64
 
+def _run_totals(totals: DataFrame, folder: str) -> DataFrame:
+    """Run a streaming aggregation whose every micro-batch replaces the result table with the
+    current totals; a replayed batch leaves the same table."""
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{folder}/result")
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
-
+    run_available(totals.writeStream.outputMode("complete").foreachBatch(publish), f"{folder}/checkpoint")
+    return read_stored(totals.sparkSession, f"{folder}/result", totals.schema)
 
-def streaming_region_counts(spark: SparkSession, root: str,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running count of transactions per region over the transaction stream.
 
-    A streaming aggregation in complete mode; every micro-batch replaces the result
-    table with the current counts, so a replayed batch leaves the same table.
-    """
-    d = job_dir(spark, "region_counts", root)
-    out = f"{d}/result"
-    counts = (stream_parquet(spark, table_path(root, "txns"), max_files_per_trigger)
-              .groupBy("region").agg(F.count(F.lit(1)).alias("n_rows")))
+def _run_feed(rows: DataFrame, folder: str) -> DataFrame:
+    """Append a stream to a Parquet file sink, whose commit log makes every row appear once
+    even when a batch is retried."""
+    run_available(rows.writeStream.format("parquet").option("path", f"{folder}/feed").outputMode("append"),
+                  f"{folder}/checkpoint")
+    return read_stored(rows.sparkSession, f"{folder}/feed", rows.schema)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
 
-    run_available(counts.writeStream.outputMode("complete").foreachBatch(publish), f"{d}/checkpoint")
-    return _read_or_empty(spark, out, "region string, n_rows bigint")
+def streaming_region_counts(spark: SparkSession, root: str,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Running count of transactions per region over the transaction stream."""
+    source = stream_parquet(spark, table_path(root, "txns"), max_files_per_trigger)
+    return _run_totals(reports.count_by(source, "region"), job_dir(spark, "region_counts", root))
 
 
 def streaming_revenue_by_segment(spark: SparkSession, root: str,
                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Revenue per segment kept current as transactions arrive, joined to the customers.
 
-    Each micro-batch is pre-aggregated per customer, joined to the static customer table
-    and summed per segment exactly (DECIMAL); that contribution is stored under its
-    batch id, and the result table is re-summed from the contributions (one row per
-    segment and batch). A replayed batch overwrites its own contribution.
+    The stream's state is one exact sum (DECIMAL) per segment, so a batch costs what it
+    brings. Transactions without a known customer drop out.
     """
-    d = job_dir(spark, "revenue_by_segment", root)
-    deltas, result = f"{d}/contributions", f"{d}/result"
-    shoppers = load(spark, root, "shoppers")
-
-    def contribute(batch: DataFrame, batch_id: int) -> None:
-        delta = reports.segment_revenue_exact(batch, shoppers).withColumn("batch_id", F.lit(batch_id))
-        overwrite_partitions(delta, deltas, ["batch_id"])
-        if exists(spark, deltas):
-            (spark.read.parquet(deltas).groupBy("segment")
-             .agg(F.sum("total_revenue").cast("double").alias("total_revenue"))
-             .write.mode("overwrite").parquet(result))
-
     source = stream_parquet(spark, table_path(root, "txns"), max_files_per_trigger)
-    run_available(source.writeStream.foreachBatch(contribute), f"{d}/checkpoint")
-    return _read_or_empty(spark, result, "segment string, total_revenue double")
+    totals = (reports.enrich_transactions(source.select("customer_id", "amount"),
+                                          load(spark, root, "shoppers").select("customer_id", "segment"))
+              .groupBy("segment").agg(F.sum(as_money("amount")).cast("double").alias("total_revenue")))
+    return _run_totals(totals, job_dir(spark, "revenue_by_segment/v2", root))
 
 
 def streaming_governed_transactions(spark: SparkSession, root: str, user: str = "analyst_emea",
                                     max_files_per_trigger: int | None = None) -> DataFrame:
     """A continuous transaction feed for ``user`` with the user's source row filter.
 
-    The access check runs before the stream starts; the feed is a Parquet file sink,
-    whose commit log makes every row appear once even when a batch is retried.
+    The access check runs before the stream starts.
     """
-    d = job_dir(spark, f"governed_transactions/{user}", root)
-    out = f"{d}/feed"
     txns = load(spark, root, "txns")
     access = governance.resolve_access(load(spark, root, "policy_docs"),
                                        load(spark, root, "memberships"),
                                        user, "retail_lake", "txns", txns.columns).require()
     source = stream_parquet(spark, table_path(root, "txns"), max_files_per_trigger)
-    visible = governance.filter_rows(source, access.row_filter)
-    run_available(visible.writeStream.format("parquet").option("path", out).outputMode("append"),
-                  f"{d}/checkpoint")
-    return _read_or_empty(spark, out, ", ".join(f"{f.name} {f.dataType.simpleString()}"
-                                                 for f in txns.schema.fields))
+    return _run_feed(governance.filter_rows(source, access.row_filter),
+                     job_dir(spark, f"governed_transactions/{user}", root))
 
 
 def streaming_dedupe_transactions(spark: SparkSession, root: str,
@@ -89,139 +72,67 @@ def streaming_dedupe_transactions(spark: SparkSession, root: str,
 
     Streaming deduplication over all columns keeps one state entry per distinct row
     (NULL equal to NULL); for very large histories run it with the RocksDB state store.
-    The Parquet file sink makes delivery exactly-once across restarts.
     """
-    d = job_dir(spark, "dedupe_transactions", root)
-    out = f"{d}/feed"
     source = stream_parquet(spark, table_path(root, "txns"), max_files_per_trigger)
-    run_available(source.dropDuplicates().writeStream.format("parquet").option("path", out)
-                  .outputMode("append"), f"{d}/checkpoint")
-    return _read_or_empty(spark, out, "transaction_id string, customer_id string, amount double, "
-                                      "region string, timestamp string")
+    return _run_feed(source.dropDuplicates(), job_dir(spark, "dedupe_transactions", root))
 
 
-def streaming_customer_upsert(spark: SparkSession, root: str, n_buckets: int = DEFAULT_BUCKETS,
+def streaming_customer_upsert(spark: SparkSession, root: str,
                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Merge customer batches into the current customer table as they arrive.
+    """The current customer table, kept up to date as customer batches arrive.
 
-    The table is stored in key buckets. A micro-batch rewrites only the buckets its
-    customer ids hash to: it reads their current rows, picks the winner per id among
-    them and the new rows (latest load, then the tie-break), and overwrites those
-    buckets. The merge is a maximum, so replaying a batch changes nothing and arrival
-    order does not matter.
+    A micro-batch stores one row per customer id it brings; the table merges them with the
+    base customers when it is read. The winner is a maximum (latest load, then the
+    tie-break), so neither replays nor the order of arrival change it.
     """
-    d = job_dir(spark, "customer_upsert", root)
-    table = f"{d}/table"
-    bucket = key_bucket(["customer_id"], n_buckets)
-    if not exists(spark, f"{table}/_SUCCESS"):
-        start = evolve.pick_latest(evolve.customer_candidates(load(spark, root, "shoppers"), None))
-        start.withColumn("bucket", bucket).write.mode("overwrite").partitionBy("bucket").parquet(table)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        new = evolve.customer_candidates(None, batch).withColumn("bucket", bucket)
-        touched = [r.bucket for r in new.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        current = (spark.read.parquet(table).where(F.col("bucket").isin(touched))
-                   .select(*evolve.CURRENT_COLUMNS,
-                           F.when(F.col("loaded_at").isNotNull(), 1).otherwise(0).alias("_from_batch"),
-                           "bucket"))
-        merged = evolve.pick_latest(current.unionByName(new).drop("bucket")).withColumn("bucket", bucket)
-        overwrite_partitions(merged.checkpoint(eager=True), table, ["bucket"])
-
+    changes = f"{job_dir(spark, 'customer_upsert/v2', root)}/changes"
     source = stream_parquet(spark, table_path(root, "shopper_batches"), max_files_per_trigger)
-    run_available(source.writeStream.foreachBatch(merge), f"{d}/checkpoint")
-    return spark.read.parquet(table).select(*evolve.CURRENT_COLUMNS)
 
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        store_batch(evolve.pick_latest(evolve.customer_candidates(None, batch)), changes, batch_id)
+
+    run_available(source.writeStream.foreachBatch(keep), f"{changes.removesuffix('/changes')}/checkpoint")
+    return evolve.latest_per_key(load(spark, root, "shoppers"),
+                                 read_stored(spark, changes, source.select(*evolve.CURRENT_COLUMNS).schema))
 
-def streaming_running_deliveries(spark: SparkSession, root: str, n_buckets: int = DEFAULT_BUCKETS,
+
+def streaming_running_deliveries(spark: SparkSession, root: str,
                                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running delivered quantity per centre and product, kept exact as deliveries arrive
-    in any order, late ones included.
-
-    The result table is stored in key buckets and its rows keep their delivery time and
-    the id of the micro-batch that brought them. A micro-batch reads the buckets its
-    rows hash to, drops rows an earlier attempt of the same batch wrote, adds its own
-    rows, recomputes the running totals of those buckets and overwrites them; other
-    buckets are not read. Each bucket is rewritten whole, so small files do not pile
-    up, and a replayed batch replaces its own rows.
-    """
-    d = job_dir(spark, "running_deliveries/v2", root)
-    result = f"{d}/result"
-    keys = ["distribution_center_id", "product_id"]
-    stored = ["delivery_time", "distribution_center_id", "product_id", "quantity_to_delivery",
-              "batch_id", "bucket"]
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        kept = (reports.positive_deliveries(batch).withColumn("bucket", key_bucket(keys, n_buckets))
-                .withColumn("batch_id", F.lit(batch_id).cast("bigint")).select(*stored))
-        touched = [r.bucket for r in kept.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        rows = kept
-        if exists(spark, result):
-            current = (spark.read.parquet(result)
-                       .where(F.col("bucket").isin(touched) & (F.col("batch_id") != F.lit(batch_id)))
-                       .select(*stored))
-            rows = current.unionByName(kept)
-        totals = reports.running_deliveries(rows, carry=["delivery_time", "batch_id", "bucket"])
-        overwrite_partitions(totals.checkpoint(eager=True), result, ["bucket"])
+    """Running delivered quantity per centre and product, exact whatever the order in which
+    deliveries arrive, late ones included.
 
+    A late delivery changes every later total of its pair. Micro-batches therefore only
+    append their deliveries, and totals are computed once, over the whole feed.
+    """
     source = stream_parquet(spark, table_path(root, "deliveries"), max_files_per_trigger)
-    run_available(source.writeStream.foreachBatch(update), f"{d}/checkpoint")
-    return _read_or_empty(spark, result, "delivery_date date, distribution_center_id bigint, "
-                                         "product_id bigint, quantity_to_delivery bigint, "
-                                         "running_quantity bigint").select(
-        "delivery_date", "distribution_center_id", "product_id", "quantity_to_delivery",
-        "running_quantity")
+    return reports.running_deliveries(
+        _run_feed(reports.positive_deliveries(source), job_dir(spark, "running_deliveries/v3", root)))
 
 
 def streaming_lake_sync(spark: SparkSession, root: str, src_root: str | None = None,
-                        dst_root: str | None = None, n_buckets: int = DEFAULT_BUCKETS,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        dst_root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Periodic incremental transfer driven by a stream of listing entries.
 
-    Entries are kept in path buckets, one row per (side, path), the latest batch's entry
-    winning. A micro-batch merges its entries into the buckets they hash to, rewrites
-    those buckets, and re-plans them. With ``src_root`` and ``dst_root`` it then copies
-    the files planned as copy or overwrite that the copy log does not already hold with
-    the same source size and checksum, so a restart copies no file twice. Without roots
-    it only plans.
+    A micro-batch stores its entries. Once the input has drained, the latest entry of each
+    side and path is planned. With ``src_root`` and ``dst_root`` the files planned as copy or
+    overwrite are then copied, less those that the copy log holds with the same size and
+    checksum. A run stopped before it wrote the log copies nothing twice either: the copy
+    skips files that have already arrived whole.
     """
-    d = job_dir(spark, "lake_sync/v2", root)
-    entries, plan_path, log = f"{d}/entries", f"{d}/plan", f"{d}/copied"
-    bucket = key_bucket(["rel_path"], n_buckets)
-    cols = ["side", "rel_path", "n_bytes", "checksum", "batch_id", "bucket"]
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        new = (batch.withColumn("bucket", bucket)
-               .withColumn("batch_id", F.lit(batch_id).cast("bigint")).select(*cols))
-        touched = [r.bucket for r in new.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        rows = new
-        if exists(spark, entries):
-            rows = spark.read.parquet(entries).where(F.col("bucket").isin(touched)).select(*cols) \
-                .unionByName(new)
-        latest = (rows.groupBy("side", "rel_path")
-                  .agg(F.max(F.struct("batch_id", "n_bytes", "checksum", "bucket")).alias("_e"))
-                  .select("side", "rel_path", "_e.n_bytes", "_e.checksum", "_e.batch_id", "_e.bucket"))
-        latest = latest.checkpoint(eager=True)
-        overwrite_partitions(latest, entries, ["bucket"])
-        plan = sync.plan_incremental(latest).withColumn("bucket", bucket)
-        overwrite_partitions(plan, plan_path, ["bucket"])
-        if src_root and dst_root:
-            todo = (spark.read.parquet(plan_path).where(F.col("bucket").isin(touched))
-                    .where(F.col("action").isin(sync.COPY, sync.OVERWRITE))
-                    .select("rel_path", "src_bytes", "src_checksum"))
-            if exists(spark, log):
-                done = spark.read.parquet(log).select("rel_path", "src_bytes", "src_checksum")
-                cond = [todo[c].eqNullSafe(done[c]) for c in ("rel_path", "src_bytes", "src_checksum")]
-                todo = todo.join(done, cond, "left_anti")
-            todo = todo.checkpoint(eager=True)
-            sync.copy_planned(todo.withColumn("action", F.lit(sync.COPY)), src_root, dst_root).count()
-            overwrite_partitions(todo.withColumn("batch_id", F.lit(batch_id)), log, ["batch_id"])
-
-    source = stream_parquet(spark, table_path(root, "lake_files"), max_files_per_trigger)
-    run_available(source.writeStream.foreachBatch(update), f"{d}/checkpoint")
-    return _read_or_empty(spark, plan_path, "rel_path string, action string").select("rel_path", "action")
+    folder = job_dir(spark, "lake_sync/v3", root)
+    columns = ["side", "rel_path", "n_bytes", "checksum"]
+    source = stream_parquet(spark, table_path(root, "lake_files"), max_files_per_trigger).select(*columns)
+    run_available(source.writeStream.foreachBatch(
+        lambda batch, batch_id: store_batch(batch, f"{folder}/entries", batch_id)), f"{folder}/checkpoint")
+    entries = read_stored(spark, f"{folder}/entries", StructType([*source.schema]).add("batch_id", "long"))
+    latest = (entries.groupBy("side", "rel_path").agg(F.max(F.struct("batch_id", "n_bytes", "checksum")).alias("e"))
+              .select("side", "rel_path", "e.n_bytes", "e.checksum"))
+    plan = sync.plan_incremental(latest)
+    if src_root and dst_root:
+        wanted = plan.where(F.col("action").isin(sync.COPY, sync.OVERWRITE)).select("rel_path", "src_bytes", "src_checksum", "action")
+        done = read_stored(spark, f"{folder}/copied", wanted.schema)
+        same = [wanted[c].eqNullSafe(done[c]) for c in ("rel_path", "src_bytes", "src_checksum")]
+        todo = wanted.join(done, same, "left_anti")
+        sync.copy_planned(todo, src_root, dst_root, resume=True).count()
+        todo.write.mode("append").parquet(f"{folder}/copied")
+    return plan.select("rel_path", "action")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from lakeshift.operators import evolve, quality, reports, sync
-from lakeshift.streaming import jobs
+from lakeshift.streaming import common, jobs
 from tests.helpers import bag, rows_of
 
 STATIC = ["shoppers", "policy_docs", "memberships"]
@@ -53,13 +55,13 @@ def test_streams_match_batch_results_across_restarts(spark, lake):
     dedup = jobs.streaming_dedupe_transactions(spark, root, max_files_per_trigger=1)
     assert bag(rows_of(dedup)) == bag(rows_of(quality.dedupe_rows(txns)))
     deliveries = spark.read.parquet(f"{root}/deliveries.parquet")
-    running = jobs.streaming_running_deliveries(spark, root, n_buckets=4, max_files_per_trigger=1)
+    running = jobs.streaming_running_deliveries(spark, root, max_files_per_trigger=1)
     assert bag(rows_of(running)) == bag(rows_of(reports.running_deliveries(deliveries)))
     batches = spark.read.parquet(f"{root}/shopper_batches.parquet")
-    upsert = jobs.streaming_customer_upsert(spark, root, n_buckets=4, max_files_per_trigger=1)
+    upsert = jobs.streaming_customer_upsert(spark, root, max_files_per_trigger=1)
     assert bag(rows_of(upsert)) == bag(rows_of(evolve.latest_per_key(shoppers, batches)))
     listing = spark.read.parquet(f"{root}/lake_files.parquet")
-    plan = jobs.streaming_lake_sync(spark, root, n_buckets=4, max_files_per_trigger=1)
+    plan = jobs.streaming_lake_sync(spark, root, max_files_per_trigger=1)
     assert bag(rows_of(plan)) == bag(rows_of(sync.plan_incremental(listing).select("rel_path", "action")))
 
 
@@ -72,11 +74,11 @@ def test_late_deliveries_update_earlier_totals(spark, scratch):
         "CAST(t AS TIMESTAMP_NTZ) AS delivery_time", "c AS distribution_center_id",
         "p AS product_id", "q AS quantity_to_delivery")
     on_time.coalesce(1).write.parquet(f"{root}/deliveries.parquet")
-    first = rows_of(jobs.streaming_running_deliveries(spark, root, n_buckets=2))
+    first = rows_of(jobs.streaming_running_deliveries(spark, root))
     assert sorted(r[4] for r in first) == [5, 12]
     late = spark.createDataFrame([(None, 1, 1, 2)], schema)
     late.coalesce(1).write.mode("append").parquet(f"{root}/deliveries.parquet")
-    second = rows_of(jobs.streaming_running_deliveries(spark, root, n_buckets=2))
+    second = rows_of(jobs.streaming_running_deliveries(spark, root))
     assert sorted(r[4] for r in second) == [2, 7, 14]
 
 
@@ -93,8 +95,6 @@ def test_governed_feed(spark, lake):
 
 
 def test_streaming_sync_copies_each_file_once(spark, scratch):
-    import os
-
     src, dst, root = f"{scratch}/src", f"{scratch}/dst", f"{scratch}/lake"
     for i in range(6):
         os.makedirs(f"{src}/data/t", exist_ok=True)
@@ -102,7 +102,7 @@ def test_streaming_sync_copies_each_file_once(spark, scratch):
             f.write(bytes([i]) * (50 + i))
     listing = sync.listing_of(spark, src, dst).withColumn("n_rows", F.lit(None).cast("bigint"))
     listing.coalesce(1).write.parquet(f"{root}/lake_files.parquet")
-    plan = rows_of(jobs.streaming_lake_sync(spark, root, src, dst, n_buckets=3))
+    plan = rows_of(jobs.streaming_lake_sync(spark, root, src, dst))
     assert {a for _, a in plan} == {"copy"} and len(plan) == 6
     stamps = {n: os.stat(f"{dst}/data/t/{n}").st_mtime_ns for n in os.listdir(f"{dst}/data/t")}
     assert len(stamps) == 6
@@ -111,6 +111,44 @@ def test_streaming_sync_copies_each_file_once(spark, scratch):
         F.lit("target").alias("side"), "rel_path", "n_bytes", "modified", "checksum",
         F.lit(None).cast("bigint").alias("n_rows")).coalesce(1) \
         .write.mode("append").parquet(f"{root}/lake_files.parquet")
-    again = dict(rows_of(jobs.streaming_lake_sync(spark, root, src, dst, n_buckets=3)))
+    again = dict(rows_of(jobs.streaming_lake_sync(spark, root, src, dst)))
     assert set(again.values()) == {"skip"}
     assert stamps == {n: os.stat(f"{dst}/data/t/{n}").st_mtime_ns for n in os.listdir(f"{dst}/data/t")}
+
+
+def test_revenue_stream_starts_without_a_known_customer(spark, scratch):
+    root = f"{scratch}/lake"
+    spark.createDataFrame([("c1", "gold")], "customer_id string, segment string").write.parquet(f"{root}/shoppers.parquet")
+    sale = lambda customer, amount: (spark.createDataFrame([(customer, amount)], "customer_id string, amount double")
+                                     .write.mode("append").parquet(f"{root}/txns.parquet"))
+    sale("unknown", 5.0)
+    assert rows_of(jobs.streaming_revenue_by_segment(spark, root)) == []
+    sale("c1", 2.5)
+    assert rows_of(jobs.streaming_revenue_by_segment(spark, root)) == [("gold", 2.5)]
+
+
+def test_a_batch_stopped_while_writing_leaves_others_whole(spark, scratch):
+    path, schema = f"{scratch}/store", spark.range(1).schema
+    common.store_batch(spark.range(3), path, 0)
+    stopped = spark.range(4).select(F.when(F.col("id") == 3, F.raise_error(F.lit("stopped")).cast("long")).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        common.store_batch(stopped, path, 1)
+    assert common.read_stored(spark, path, schema).count() == 3
+    for _ in range(2):  # the replay, and a replay of the replay
+        common.store_batch(spark.range(4), path, 1)
+        assert common.read_stored(spark, path, schema).count() == 7
+
+
+def test_copies_resume_where_a_run_stopped_before_its_log(spark, scratch):
+    src, dst = f"{scratch}/src", f"{scratch}/dst"
+    for side, names in ((src, "abc"), (dst, "ab")):
+        os.makedirs(f"{side}/data/t")
+        for name in names:
+            with open(f"{side}/data/t/{name}.parquet", "wb") as f:
+                f.write(b"1234" if (side, name) != (dst, "b") else b"4321")
+    plan = (sync.file_inventory(spark, src, checksum=True)
+            .select("rel_path", F.col("n_bytes").alias("src_bytes"), F.col("checksum").alias("src_checksum"), F.lit(sync.COPY).alias("action")))
+    copied = {r.rel_path[-9]: r.copied for r in sync.copy_planned(plan, src, dst, resume=True).collect()}
+    assert copied == {"a": False, "b": True, "c": True}
+    with open(f"{dst}/data/t/b.parquet", "rb") as f:
+        assert f.read() == b"1234"
