@@ -108,43 +108,26 @@ def delivery_daily_totals(deliveries: DataFrame) -> DataFrame:
                  F.sum("quantity_to_delivery").alias("total_quantity")))
 
 
-RUNNING_KEYS = ["distribution_center_id", "product_id"]
-
-
-def running_deliveries(deliveries: DataFrame, carry: list[str] | None = None) -> DataFrame:
+def running_deliveries(deliveries: DataFrame) -> DataFrame:
     """Cumulative delivered quantity per centre and product, ordered by delivery time.
 
     Rows with equal times share one total (a RANGE frame); NULL times come first and
-    equal each other. Built to survive skew:
-
-    1. quantities are summed per (centre, product, time) by a hash aggregate with a
-       map-side step, so any number of rows sharing a time become one row;
-    2. each pair's distinct times are cut into daily slices; running sums run inside a
-       slice, and the totals of earlier slices come from a per-slice table that is the
-       only thing windowed over a whole pair;
-    3. every delivery row picks up the total of its (centre, product, time).
-
-    ``carry`` names extra input columns to keep on each output row.
+    equal each other. A pair's rows are cut into days: sums run inside a day, and only one
+    row per day is windowed over a whole pair. Keys are compared by a stand-in and a NULL
+    flag, whose plain equality lets the join reuse the partitioning of the window.
     """
     kept = positive_deliveries(deliveries).withColumn("delivery_date", F.to_date("delivery_time"))
-    per_time = (kept.groupBy(*RUNNING_KEYS, "delivery_time")
-                .agg(F.sum("quantity_to_delivery").alias("_q"))
-                .withColumn("delivery_date", F.to_date("delivery_time")))
-    slice_keys = RUNNING_KEYS + ["delivery_date"]
-    in_slice = Window.partitionBy(*slice_keys).orderBy(F.col("delivery_time").asc_nulls_first()) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier = Window.partitionBy(*RUNNING_KEYS).orderBy(F.col("delivery_date").asc_nulls_first()) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (per_time.groupBy(*slice_keys).agg(F.sum("_q").alias("_slice"))
-               .select(*slice_keys, F.coalesce(F.sum("_slice").over(earlier), F.lit(0)).alias("_offset")))
-    local = per_time.select(*slice_keys, "delivery_time", F.sum("_q").over(in_slice).alias("_local"))
-    totals = (local.join(offsets, [local[c].eqNullSafe(offsets[c]) for c in slice_keys])
-              .select(*[local[c].alias(f"_t_{c}") for c in RUNNING_KEYS],
-                      local["delivery_time"].alias("_t_time"),
-                      (local["_local"] + offsets["_offset"]).alias("_running")))
-    cond = ([kept[c].eqNullSafe(totals[f"_t_{c}"]) for c in RUNNING_KEYS]
-            + [kept["delivery_time"].eqNullSafe(totals["_t_time"])])
-    return (kept.join(totals, cond)
+    stand_ins = {"distribution_center_id": F.lit(0), "product_id": F.lit(0), "delivery_date": F.lit("1970-01-01").cast("date")}
+    keyed = kept.select("*", *[F.coalesce(c, v).alias(f"_{c}") for c, v in stand_ins.items()],
+                        *[F.isnull(c).alias(f"_no_{c}") for c in stand_ins])
+    pair = ["_distribution_center_id", "_no_distribution_center_id", "_product_id", "_no_product_id"]
+    day = [*pair, "_delivery_date", "_no_delivery_date"]
+    until_now = (Window.partitionBy(*day).orderBy(F.col("delivery_time").asc_nulls_first())
+                 .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    earlier = (Window.partitionBy(*pair).orderBy(F.desc("_no_delivery_date"), "_delivery_date")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    before = (keyed.groupBy(*day).agg(F.sum("quantity_to_delivery").alias("_day"))
+              .select(*day, F.coalesce(F.sum("_day").over(earlier), F.lit(0)).alias("_before")))
+    return (keyed.withColumn("_today", F.sum("quantity_to_delivery").over(until_now)).join(before, day)
             .select("delivery_date", "distribution_center_id", "product_id", "quantity_to_delivery",
-                    F.col("_running").cast("bigint").alias("running_quantity"),
-                    *[kept[c] for c in (carry or [])]))
+                    (F.col("_today") + F.col("_before")).cast("bigint").alias("running_quantity")))

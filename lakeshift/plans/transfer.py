@@ -6,6 +6,7 @@ checksum and footer row count, as ``operators.sync.listing_of`` produces for rea
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -124,6 +125,13 @@ GROUP BY 1
 DISCOVERY_LABEL = {"lakeshift.managed_by": "discovery"}
 
 
+def table_name_of(directory: str) -> str:
+    """A name the catalog accepts for a table directory. Names that have to change get a
+    checksum of the original, so that directories differing only in case stay apart."""
+    plain = re.sub("[^a-z0-9_]", "_", directory.lower())
+    return plain if plain == directory else f"{plain}_{hashlib.sha1(directory.encode()).hexdigest()[:8]}"
+
+
 def discover_tables(spark: SparkSession, root: str, namespace: str,
                     include: tuple[str, ...] = ("data/*/",)) -> DataFrame:
     """Scan a real lake root, register one labelled table per table directory, report.
@@ -131,8 +139,9 @@ def discover_tables(spark: SparkSession, root: str, namespace: str,
     The root is listed by Spark (no file contents are read); each directory
     ``data/<table>`` holding data files becomes an external table of ``namespace`` with
     the schema read from its files and the property ``lakeshift.managed_by=discovery``.
-    Partition folders are recovered so partitioned tables show their rows. Returns
-    ``table_name, n_files, n_rows`` with rows counted through the registered table.
+    Partition folders are recovered so partitioned tables show their rows, on later runs
+    too. Returns ``table_name, n_files, n_rows``: the directory's name as stored, and rows
+    counted through the registered table (see ``table_name_of``).
     """
     from lakeshift.sources.catalog import quote_name, register_inferred_table
 
@@ -142,10 +151,10 @@ def discover_tables(spark: SparkSession, root: str, namespace: str,
     found = discovered_tables(listing, include).select("table_name", "n_files").collect()
     rows = []
     for r in found:
-        name = f"{namespace}.{r.table_name}"
+        name = f"{namespace}.{table_name_of(r.table_name)}"
         register_inferred_table(spark, name, f"{root.rstrip('/')}/data/{r.table_name}",
                                 DISCOVERY_LABEL)
-        rows.append(spark.table(f"{quote_name(namespace)}.{quote_name(r.table_name)}")
+        rows.append(spark.table(quote_name(name))
                     .agg(F.count(F.lit(1)).alias("n_rows"))
                     .select(F.lit(r.table_name).alias("table_name"),
                             F.lit(r.n_files).cast("bigint").alias("n_files"), "n_rows"))

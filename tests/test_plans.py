@@ -44,6 +44,17 @@ def test_positive_quantity_filter_reaches_the_scan(spark, data_dir):
     assert "GreaterThan(quantity_to_delivery,0)" in text
 
 
+def test_running_totals_shuffle_four_times(spark, data_dir):
+    deliveries = load(spark, f"{data_dir}/sf0.01", "deliveries")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
+    try:
+        text = plan_text(reports.running_deliveries(deliveries))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert text.count("Arguments: hashpartitioning") == 4
+
+
 @pytest.mark.parametrize("job", [
     report_jobs.daily_region_revenue, report_jobs.customer_spend_summary,
     report_jobs.top_customers_by_revenue, report_jobs.delivery_daily_totals,

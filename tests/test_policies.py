@@ -9,10 +9,13 @@ made up for the test.
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
 from lakeshift.operators import governance, migration, policies
+from lakeshift.sources.policies import json_name, read_policy_json
 from tests.helpers import bag, rows_of
 
 SELECT = [{"type": "select", "is_allowed": True}]
@@ -248,3 +251,19 @@ def test_unknown_principals_and_location_conflicts(policy_docs, principals, hive
         [("ops", "orders_1", "hdfs:///archive/orders_1", "EXTERNAL_TABLE")], hive_tables.schema))
     rows = rows_of(policies.location_conflicts(moved))
     assert rows == [("ops", "orders_1", 2, "hdfs:///archive/orders_1,hdfs:///data/orders_1")]
+
+
+def test_json_documents_flatten_like_the_table(spark, data_dir, scratch):
+    docs = (spark.read.parquet(f"{data_dir}/sf0.001/policy_docs.parquet")
+            .withColumn("is_deny_all_else", F.col("policy_id") % 3 == 0))  # some to be quarantined
+
+    def renamed(value):
+        if isinstance(value, dict):
+            return {json_name(k): renamed(v) for k, v in value.items() if v is not None}
+        return [renamed(v) for v in value] if isinstance(value, list) else value
+
+    with open(f"{scratch}/policies.json", "w") as f:
+        json.dump([renamed(r.asDict(recursive=True)) | {"isAuditEnabled": True} for r in docs.collect()], f)
+    for ours, theirs in zip(policies.flatten_policies(read_policy_json(spark, f"{scratch}/policies.json")),
+                            policies.flatten_policies(docs), strict=True):
+        assert theirs.count() and bag(rows_of(ours)) == bag(rows_of(theirs))

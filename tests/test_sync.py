@@ -124,6 +124,16 @@ def test_discover_tables_registers_and_counts(spark, scratch):
     assert ("lakeshift.managed_by", "discovery") in [(p.key, p.value) for p in props]
 
 
+def test_discovery_counts_new_files_on_a_second_run(spark, scratch):
+    root, counts = f"{scratch}/lake", {"plain": 10, "Plain": 3, "sales-2024": 4, "parted": 6}
+    for run in (1, 2):
+        for name, n in counts.items():
+            rows = spark.range(n).withColumn("k", F.lit(run)).coalesce(1).write.mode("append")
+            (rows.partitionBy("k") if name == "parted" else rows).parquet(f"{root}/data/{name}")
+        got = {r.table_name: r.n_rows for r in transfer.discover_tables(spark, root, "rediscovered_test").collect()}
+        assert got == {name: n * run for name, n in counts.items()}
+
+
 def test_copies_spread_over_tasks(spark, scratch):
     src, dst = f"{scratch}/src", f"{scratch}/dst"
     for i in range(64):

@@ -7,10 +7,13 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import json
 import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
 
 from lakeshift.operators import evolve
 from lakeshift.plans import tables
@@ -160,3 +163,41 @@ def test_snapshot_counts_across_many_days(spark):
         running += i % 3 + 1
         expected[t] = running
     assert got == expected
+
+
+def test_publish_and_read_through_a_connector(spark, scratch):
+    class Lines(DataSource):
+        """Rows as lines of JSON, one file per task."""
+
+        @classmethod
+        def name(cls):
+            return "lines"
+
+        def schema(self):
+            return "segment string, total_revenue double"
+
+        def writer(self, schema, overwrite):
+            folder = self.options["folder"]
+
+            class Writer(DataSourceWriter):
+                def write(self, rows):
+                    with open(f"{folder}/{uuid.uuid4().hex}", "w") as f:
+                        f.writelines(json.dumps(list(row)) + "\n" for row in rows)
+                    return WriterCommitMessage()
+            return Writer()
+
+        def reader(self, schema):
+            folder = self.options["folder"]
+
+            class Reader(DataSourceReader):
+                def read(self, partition):
+                    for name in os.listdir(folder):
+                        with open(f"{folder}/{name}") as f:
+                            yield from (tuple(json.loads(line)) for line in f)
+            return Reader()
+
+    spark.dataSource.register(Lines)
+    report = spark.createDataFrame([("gold", 2.5), ("silver", 1.0)], "segment string, total_revenue double")
+    back = catalog.publish_table(report, format="lines", options={"folder": scratch})
+    assert sorted(map(tuple, back.collect())) == [("gold", 2.5), ("silver", 1.0)]
+    assert catalog.read_table(spark, format="lines", options={"folder": scratch}).count() == 2
