@@ -1,8 +1,9 @@
 """Quality verdicts from rules that vote, weighed by how much they can be trusted.
 
-Each rule finds a text good or bad, or abstains. No rule has to pass: expectation
-maximisation estimates from the votes alone how often each is right, and a text is kept if
-it is probably good given all its votes.
+Each rule finds a text good, doubtful or clearly bad, or abstains. Bad texts are of several
+kinds, one for each rule that finds their main fault. Expectation maximisation estimates from
+the votes alone how often each rule votes what on good texts and on each kind of bad ones. A
+doubtful vote can therefore be outvoted: a text is kept if it is probably good given all votes.
 """
 
 from __future__ import annotations
@@ -19,10 +20,12 @@ from lakeshift.sources.lake import load
 #: Words in the windows whose repeats are counted.
 WINDOW = 8
 
-#: What is expected of a rule before any votes are seen: the chances that it votes bad, not at
-#: all and good on a bad text, then on a good one; and how many times the votes this counts.
-EXPECTED = np.array([[0.5, 0.2, 0.3], [0.002, 0.498, 0.5]])
-TRUST = 10.0
+#: The votes of a rule: clearly bad, doubtful, no opinion, good.
+VOTES = (-2, -1, 0, 1)
+
+#: Votes that are assumed for each rule before any are seen: on good texts, then on each kind
+#: of bad ones. They are few and of a fixed number, so a corpus of any size outweighs them.
+ASSUMED = 20 * np.array([[0.001, 0.1, 0.449, 0.45], [0.25, 0.25, 0.25, 0.25]])
 
 _SYMBOLS = "#*$%&|<>"
 
@@ -72,57 +75,67 @@ def _joined(column: str, step: int) -> Column:
 
 
 def votes() -> dict[str, Column]:
-    """What each rule says of text_statistics: 1 good, -1 bad, 0 no opinion."""
+    """What each rule says of text_statistics: one of VOTES."""
     words, chars = F.greatest("n_words", F.lit(1)), F.greatest("word_chars", F.lit(1))
-    bad = lambda condition: F.when(condition, -1).otherwise(0)
-    either = lambda good, condition: F.when(condition, -1).when(good, 1).otherwise(0)
-    ends, lines = F.col("n_sentence_ends") / words, F.greatest("n_lines", F.lit(1))
+    grade = lambda share, doubtful, bad: F.when(share > bad, -2).when(share > doubtful, -1).otherwise(0)
+    ends, lines, length = F.col("n_sentence_ends") / words, F.greatest("n_lines", F.lit(1)), F.col("word_chars") / words
     return {
-        "length": bad(F.col("n_words") < 20),
-        "sentences": either(ends.between(0.01, 0.35), (ends == 0) & (F.col("n_words") >= 50) | (ends > 0.6)),
-        "word_length": bad(~(F.col("word_chars") / words).between(3, 12)),
-        "symbols": bad(F.col("n_symbols") / words > 0.1),
-        "repeated_words": bad(F.col("n_repeat_words") / words > 0.2),
-        "repeated_lines": bad(F.col("n_dup_lines") / lines > 0.3),
-        "capitals": bad(F.col("n_capitals") / chars > 0.3),
+        "length": F.when(F.col("n_words") < 20, -1).otherwise(0),
+        "sentences": (F.when((ends == 0) & (F.col("n_words") >= 50), -2).when(ends > 0.6, -1)
+                      .when(ends.between(0.01, 0.35), 1).otherwise(0)),
+        "word_length": F.when(~length.between(2, 18), -2).when(~length.between(3, 12), -1).otherwise(0),
+        "symbols": grade(F.col("n_symbols") / words, 0.05, 0.1),
+        "repeated_words": grade(F.col("n_repeat_words") / words, 0.2, 0.3),
+        "repeated_lines": grade(F.col("n_dup_lines") / lines, 0.3, 0.5),
+        "capitals": grade(F.col("n_capitals") / chars, 0.2, 0.3),
     }
 
 
 @dataclass(frozen=True)
 class Trust:
-    """The chance of each vote (bad, none, good) of every rule on bad and on good texts: an
-    array of rules, classes and votes."""
+    """The share of good texts and of each kind of bad ones, and the chance of every vote there:
+    an array of classes, rules and votes. Class 0 is good; class i has the fault of rule i - 1."""
 
+    shares: np.ndarray
     chances: np.ndarray
 
     def probability(self, found: list[Column]) -> Column:
-        """The probability that a text with these votes is good, if both are equally likely
-        before the votes: that bad texts are rare doesn't excuse a fault."""
-        total = F.lit(0.0)
-        for vote, (bad, good) in zip(found, self.chances, strict=True):
-            weights = np.log(good / bad)
-            total += F.when(vote < 0, float(weights[0])).when(vote > 0, float(weights[2])).otherwise(float(weights[1]))
-        return 1 / (1 + F.exp(-total))
+        """The probability that a text with these votes is good."""
+        logs, odds = np.log(self.chances), F.lit(0.0)
+        for kind, fault in enumerate(found, 1):
+            weight = F.lit(float(np.log(self.shares[kind] / self.shares[0])))
+            for vote, more in zip(found, logs[kind] - logs[0], strict=True):
+                weight += F.element_at(F.array(*map(F.lit, more.tolist())), vote - VOTES[0] + 1)
+            odds += F.when(fault < 0, F.exp(weight)).otherwise(0.0)
+        return 1 / (1 + odds)
 
 
 def estimate_trust(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> Trust:
-    """Expectation maximisation over distinct rows of votes and how often each occurs. It starts
-    from the belief that rules are mostly right to find a fault."""
-    is_vote = np.stack([patterns == v for v in (-1, 0, 1)], axis=2).astype(float)
-    belief = 1 / (1 + np.exp(7.0 * (patterns < 0).sum(axis=1) - (patterns > 0).sum(axis=1) - 1))
+    """Expectation maximisation over distinct rows of votes and how often each occurs.
+
+    Texts that a rule finds clearly bad count as bad throughout, so that a common fault does
+    not pass for normal; what all other votes are worth is learnt from the company they keep.
+    """
+    is_vote = np.stack([patterns == v for v in VOTES], axis=2).astype(float)
+    clear = patterns == VOTES[0]
+    possible = np.column_stack([~clear.any(axis=1), patterns < 0])
+    belief = np.column_stack([~clear.any(axis=1), clear]).astype(float)
+    belief /= belief.sum(axis=1, keepdims=True)
+    assumed = np.stack([ASSUMED[0], *[ASSUMED[1]] * patterns.shape[1]])[:, None, :]
     for _ in range(rounds):
-        weights = np.stack([counts * (1 - belief), counts * belief])
-        sizes = weights.sum(axis=1)[:, None] + 1.0
-        chances = (np.einsum("cp,prv->rcv", weights, is_vote) + TRUST * sizes * EXPECTED) / (sizes * (1 + TRUST) - 1.0)
+        weights = belief * counts[:, None]
+        shares = (weights.sum(axis=0) + 1) / (weights.sum() + weights.shape[1])
+        chances = np.einsum("pc,prv->crv", weights, is_vote) + assumed
         chances /= chances.sum(axis=2, keepdims=True)
-        logs = np.einsum("prv,rcv->pc", is_vote, np.log(chances))
-        belief = 1 / (1 + np.exp(np.clip(logs[:, 0] - logs[:, 1], -500, 500)))
-    return Trust(chances)
+        logs = np.where(possible, np.einsum("prv,crv->pc", is_vote, np.log(chances)) + np.log(shares), -np.inf)
+        belief = np.exp(logs - logs.max(axis=1, keepdims=True))
+        belief /= belief.sum(axis=1, keepdims=True)
+    return Trust(shares, chances)
 
 
 def judge_quality(statistics: DataFrame) -> DataFrame:
     """``statistics`` with ``quality``, the probability that a text is good. The driver sees one
-    count for each combination of votes, of which there are at most 3 ** 7."""
+    count for each combination of votes, of which there are at most 4 ** 7."""
     statistics, rules = staged(statistics, "text-statistics"), votes()
     found = statistics.groupBy(*(vote.alias(name) for name, vote in rules.items())).count().collect()
     if not found:
