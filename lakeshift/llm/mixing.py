@@ -45,15 +45,15 @@ def source_targets(sizes: DataFrame, weights: list[float], most: float) -> DataF
         "source", "source_size", "target")
 
 
-def mix_sources(docs: DataFrame, weights: list[float], most: int = 3, seed: int = 7) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: list[float], most: int = 3, seed: int = 7, carried: tuple[str, ...] = ()) -> DataFrame:
     """How many copies of each row of ``docs`` (doc_id, source, size) a mix takes: those
-    columns, source_size, target and copies, 0 to ``most``.
+    columns, the ``carried`` ones, source_size, target and copies, 0 to ``most``.
 
     The draw follows from doc_id, size and ``seed`` alone: reruns agree, and equal rows are
     treated alike. Null sources are a source of their own; documents of size 0 are never
     taken. A source's words miss its target by no more than about half a document.
     """
-    docs = staged(docs.select("doc_id", "source", "size"), "mixing")
+    docs = staged(docs.select("doc_id", "source", "size", *carried), "mixing")
     targets = source_targets(docs, weights, most)
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     whole = F.floor(ratio + 1e-9).cast("int")
@@ -79,7 +79,7 @@ def mix_sources(docs: DataFrame, weights: list[float], most: int = 3, seed: int
     others = (placed.where(~F.coalesce(at_cut & (F.col("size") > 0), F.lit(False)))
               .withColumn("more", F.coalesce((F.col("step") < F.col("cut")) & (part > 0), F.lit(False)).cast("int")))
     return others.unionByName(on_cut).select(
-        "doc_id", "source", "size", "source_size", "target",
+        "doc_id", "source", "size", *carried, "source_size", "target",
         F.when(F.col("size") > 0, F.col("whole") + F.col("more")).otherwise(0).alias("copies"))
 
 
