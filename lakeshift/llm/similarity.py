@@ -103,6 +103,11 @@ def parity_sketch(elements: np.ndarray) -> bytes:
     return np.packbits(np.bincount(slots, minlength=bits) & 1, bitorder="little").tobytes()
 
 
+def set_keys(sets: list[np.ndarray]) -> np.ndarray:
+    """A hash of each set: equal sets have equal ones."""
+    return mix(np.array([mix(s).sum() for s in sets], np.uint64) + np.array([len(s) for s in sets], np.uint64))
+
+
 def document_sets(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """doc_id, n_shingles, set_id (a hash of the set; null if empty), sketch and
     signatures."""
@@ -110,7 +115,7 @@ def document_sets(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
                 sets = shingle_sets(part.column("text"), shingle)
-                keys = mix(np.array([mix(s).sum() for s in sets], np.uint64) + np.array([len(s) for s in sets], np.uint64))
+                keys = set_keys(sets)
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(keys.view(np.int64), mask=np.array([not len(s) for s in sets])),
@@ -288,17 +293,13 @@ def _sets_of(docs: DataFrame, ids: DataFrame, shingle: int) -> DataFrame:
             .select("id", "text", slot.alias("slot")).mapInArrow(run, "id BIGINT, elements BINARY"))
 
 
-def similar_documents(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Which documents of ``docs`` (doc_id, text) are linked, directly or through others, by
-    shingle sets whose intersection is at least ``percent`` per cent of their union.
+def link_sets(docs: DataFrame, rows: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """doc_id, n_shingles and component_id of ``rows``: the sets of ``docs`` (doc_id, text), as
+    document_sets describes them. Those that share a signature are compared in full.
 
-    Returns doc_id, n_shingles and component_id, the smallest doc_id that can be reached, for
-    every row. Equal sets are one class, compared once whatever the number of copies. A text
-    without words links with nothing. Rows that share a doc_id count as one document; a row
-    without one takes the component of an equal text, or null. Other columns are ignored.
+    component_id is the smallest doc_id that links of at least ``percent`` per cent reach. Equal
+    sets are one class, compared once whatever the number of copies.
     """
-    docs = docs.select("doc_id", "text")
-    rows = staged(document_sets(docs, shingle, percent), "shingle-sets")
     classes = (rows.where("set_id IS NOT NULL").groupBy("set_id", "n_shingles")
                .agg(F.min("doc_id").alias("id"), F.min_by(F.struct("sketch", "signatures"), "doc_id").alias("of")))
     pairs = shared_signatures(classes.where("id IS NOT NULL").select("id", "of.signatures"))
@@ -320,6 +321,19 @@ def similar_documents(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
+def similar_documents(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Which documents of ``docs`` (doc_id, text) are linked, directly or through others, by
+    shingle sets whose intersection is at least ``percent`` per cent of their union.
+
+    Returns doc_id, n_shingles and component_id, the smallest doc_id that can be reached, for
+    every row. A text without words links with nothing. Rows that share a doc_id count as one
+    document; a row without one takes the component of an equal text, or null. Other columns
+    are ignored.
+    """
+    docs = docs.select("doc_id", "text")
+    return link_sets(docs, staged(document_sets(docs, shingle, percent), "shingle-sets"), shingle, percent)
+
+
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Components of the documents of a lake root that share 85% of their 4-word shingles."""
     return similar_documents(load(spark, root, "documents"), shingle=4, percent=85)

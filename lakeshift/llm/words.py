@@ -13,6 +13,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+#: Bytes hashed at once.
+BLOCK = 1 << 16
+
 _STEP, _STEP_BACK = np.uint64(0x9E3779B97F4A7C15), np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 
@@ -33,30 +36,44 @@ def _byte_tables() -> tuple[np.ndarray, np.ndarray]:
     return space, values
 
 
-@lru_cache(maxsize=2)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    up, down = np.full(n, _STEP), np.full(n, _STEP_BACK)
+@lru_cache(maxsize=1)
+def _powers() -> tuple[np.ndarray, np.ndarray]:
+    """The powers of the hash's step from 0 to BLOCK, and their inverses."""
+    up, down = np.full(BLOCK + 1, _STEP), np.full(BLOCK + 1, _STEP_BACK)
     up[0] = down[0] = 1
     return np.cumprod(up), np.cumprod(down)
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(hashes, bounds): the words of all texts in a row, text ``i`` at
-    ``bounds[i]:bounds[i + 1]``. A null text has none."""
+    ``bounds[i]:bounds[i + 1]``. A null text has none.
+
+    The bytes are read in blocks of fixed size, so the working memory follows the number of
+    words. A word may reach over any number of blocks.
+    """
     empty, space = (pa.scalar(x, pa.large_string()) for x in ("", " "))
     spaced = pc.binary_join_element_wise(pc.fill_null(texts.cast(pa.large_string()), empty), empty, space)
     offsets = np.frombuffer(spaced.buffers()[1], np.int64)[spaced.offset:spaced.offset + len(spaced) + 1]
     if not len(spaced) or offsets[-1] == offsets[0]:
         return np.zeros(0, np.uint64), np.zeros(len(spaced) + 1, np.int64)
     data = np.frombuffer(spaced.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
-    is_space, values = _byte_tables()
-    space = is_space[data]
-    edges = np.flatnonzero(np.diff(np.concatenate(([True], space))))
-    starts, ends = edges[::2], edges[1::2]
-    up, down = _powers(1 << int(len(data)).bit_length())
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values[data] * up[:len(data)])))
-    hashes = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
-    return hashes, np.searchsorted(starts, offsets - offsets[0])
+    (is_space, values), (up, down) = _byte_tables(), _powers()
+    starts, hashes = [], []
+    power, back, after_space = up[:1], down[:1], np.ones(1, bool)
+    inside, begun = np.zeros(1, np.uint64), (np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64))
+    for at in range(0, len(data), BLOCK):
+        block = data[at:at + BLOCK]
+        spaces = np.concatenate((after_space, is_space[block]))
+        found = np.flatnonzero(spaces[1:] != spaces[:-1])  # where words start and end, in turn
+        inside = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values[block] * up[:len(block)]))) * power + inside[-1:]
+        edges, sums, backs = map(np.concatenate, zip(begun, (found + at, inside[found], down[found] * back), strict=True))
+        whole = len(edges) & ~1
+        lengths = edges[1:whole:2] - edges[:whole:2]
+        hashes.append(mix((sums[1:whole:2] - sums[:whole:2]) * backs[:whole:2] + lengths.astype(np.uint64)))
+        starts.append(edges[:whole:2])
+        begun = edges[whole:], sums[whole:], backs[whole:]
+        power, back, after_space = power * up[-1:], back * down[-1:], spaces[-1:]
+    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), offsets - offsets[0])
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -64,8 +81,10 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     has one shingle of all of them; a text without words has none."""
     hashes, bounds = word_hashes(texts)
     runs = np.zeros(max(0, len(hashes) - size + 1), np.uint64)
-    for i in range(size):
-        runs = mix(runs * _STEP + hashes[i:i + len(runs)])
+    for at in range(0, len(runs), BLOCK):
+        block = runs[at:at + BLOCK]
+        for i in range(size):
+            block[:] = mix(block * _STEP + hashes[at + i:at + i + len(block)])
     sets = []
     for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
         if end - start >= size:
