@@ -22,11 +22,9 @@ from pyspark.sql import functions as F
 from lakeshift.llm.staging import staged
 from lakeshift.sources.lake import load
 
-#: Children of a node, and levels that are reduced within a superblock.
+#: Children of a node, and levels that are reduced within a superblock of 4096 nodes.
 FAN_OUT, LEVELS = 16, 3
 
-SUPERBLOCK = FAN_OUT**LEVELS
-
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 #: One step of a way to the root: the hashes of a run of siblings, and the place of the way's own
@@ -46,7 +44,7 @@ def leaf_hash(*fields: Column) -> Column:
     return F.sha2(F.concat(*(F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts)), 256)
 
 
-def _levels(size: int, most: int = LEVELS) -> int:
+def _levels(size: int, most: int) -> int:
     """The levels above ``size`` nodes until one remains, but no more than ``most``."""
     return next((n for n in range(most) if FAN_OUT**n >= size), most)
 
@@ -92,49 +90,50 @@ def fold(node: str, way: list[Step]) -> str:
     return node
 
 
-def _superblock() -> Column:
-    return F.floor(F.col("position") / SUPERBLOCK).alias("superblock")
+def _superblock(levels: int) -> Column:
+    return F.floor(F.col("position") / FAN_OUT**levels).alias("superblock")
 
 
-def climb(nodes: DataFrame) -> list[DataFrame]:
-    """``nodes`` (tree, position, size, hash) and the tops of their superblocks, time after time,
-    down to one node for each tree."""
+def climb(nodes: DataFrame, levels: int) -> list[DataFrame]:
+    """``nodes`` (tree, position, size, hash) and the tops of their superblocks of ``levels``, time
+    after time, until one node is left of each tree."""
     def reduce(block: pd.DataFrame) -> pd.DataFrame:
         tree, position, size = block[["tree", "position", "size"]].iloc[0]
         hashes = block.sort_values("position")["hash"].tolist()
-        return pd.DataFrame({"tree": [tree], "position": [position // SUPERBLOCK], "size": [-(-size // SUPERBLOCK)],
-                             "hash": reduced(hashes, _levels(size))[-1]})
+        return pd.DataFrame({"tree": [tree], "position": [position // FAN_OUT**levels], "size": [-(-size // FAN_OUT**levels)],
+                             "hash": reduced(hashes, _levels(size, levels))[-1]})
 
     found = [nodes]
     while len(found) == 1 or not found[-1].where("size > 1").isEmpty():
-        found.append(staged(found[-1].select("tree", "position", "size", "hash").groupBy("tree", _superblock())
+        found.append(staged(found[-1].select("tree", "position", "size", "hash").groupBy("tree", _superblock(levels))
                             .applyInPandas(reduce, "tree STRING, position BIGINT, size BIGINT, hash STRING"), "superblock-tops"))
     return found
 
 
-def descend(levels: list[DataFrame], outer: DataFrame, work: Callable[[pd.DataFrame, Iterator[list[Step]]], pd.DataFrame], schema: str) -> DataFrame:
+def descend(trees: list[DataFrame], outer: DataFrame, levels: int,
+            work: Callable[[pd.DataFrame, Iterator[list[Step]]], pd.DataFrame], schema: str) -> DataFrame:
     """Bring the nodes of each superblock together with what lies outside of it, from the tops
     of the trees down, and apply ``work`` to the lowest blocks and the ways up of their nodes.
 
-    ``levels`` comes from climb(); ``outer`` (tree, position, outer) has the ways up from there.
+    ``trees`` comes from climb(); ``outer`` (tree, position, outer) has the ways up from there.
     """
     def exchange(lowest: bool):
         def run(block: pd.DataFrame, top: pd.DataFrame) -> pd.DataFrame:
             block = block.sort_values("position")
             beyond = [(list(step["run"]), int(step["at"])) for step in top["outer"].iloc[0]]
-            ways = ways_up(block["hash"].tolist(), _levels(int(block["size"].iloc[0])), beyond)
+            ways = ways_up(block["hash"].tolist(), _levels(int(block["size"].iloc[0]), levels), beyond)
             return work(block, ways) if lowest else block[["tree", "position"]].assign(
                 outer=[[{"run": run, "at": at} for run, at in way] for way in ways])
         return run
 
-    for nodes in levels[-2::-1]:
-        lowest = nodes is levels[0]
-        outer = (nodes.groupBy("tree", _superblock()).cogroup(outer.groupBy("tree", F.col("position").alias("superblock")))
+    for nodes in trees[-2::-1]:
+        lowest = nodes is trees[0]
+        outer = (nodes.groupBy("tree", _superblock(levels)).cogroup(outer.groupBy("tree", F.col("position").alias("superblock")))
                  .applyInPandas(exchange(lowest), schema if lowest else f"tree STRING, position BIGINT, outer {OUTER}"))
     return outer
 
 
-def manifest(docs: DataFrame, found: Column) -> DataFrame:
+def manifest(docs: DataFrame, found: Column, levels: int = LEVELS) -> DataFrame:
     """The hash tree over ``docs`` (doc_id, source, lang, n_chars, text), and whether a copy of
     each document, whose text is ``found``, still proves to belong to it.
 
@@ -143,16 +142,17 @@ def manifest(docs: DataFrame, found: Column) -> DataFrame:
     folded_root, which follows from the copy and those hashes; and verified, whether it equals
     the root. Leaves ascend by doc_id, null first, in trees by source, null first; rows that
     share a doc_id by their hash. Repeated rows are leaves of their own. Other columns are
-    ignored, and an empty table gives an empty manifest.
+    ignored, and an empty table gives an empty manifest. One task works on superblocks of
+    ``levels`` levels.
     """
     tree = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))  # a null source sorts before an empty one
     fields = [F.col(name) for name in FIELDS]
     leaves = staged(docs.select(tree.alias("tree"), F.col("doc_id").cast("long"), leaf_hash(*fields).alias("hash"),
                                 F.when(~found.eqNullSafe(F.col("text")), leaf_hash(*fields[:-1], found)).alias("copy"),
                                 F.monotonically_increasing_id().alias("row")), "leaves")
-    trees = climb(with_positions(leaves, ["doc_id", "hash", "row"]))
+    trees = climb(with_positions(leaves, ["doc_id", "hash", "row"]), levels)
     subroots = with_positions(trees[-1].select(F.lit("").alias("tree"), F.col("tree").alias("source"), "hash"), ["source"])
-    above = climb(subroots)
+    above = climb(subroots, levels)
     top = above[-1].first()
     root, depth = (top["hash"], _levels(subroots.count(), 64)) if top else ("", 0)
 
@@ -169,14 +169,19 @@ def manifest(docs: DataFrame, found: Column) -> DataFrame:
         return pd.DataFrame(rows, columns=["doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified"]).astype({"doc_id": "Int64"})
 
     ends = above[-1].select("tree", "position", F.array().cast(OUTER).alias("outer"))
-    outer = staged(descend(above, ends, place, f"tree STRING, position BIGINT, outer {OUTER}"), "ways-to-the-root")
-    return descend(trees, outer, prove, "doc_id BIGINT, leaf STRING, subroot STRING, root STRING, proof_sha256 STRING, folded_root STRING, verified BOOLEAN")
+    outer = staged(descend(above, ends, levels, place, f"tree STRING, position BIGINT, outer {OUTER}"), "ways-to-the-root")
+    return descend(trees, outer, levels, prove, "doc_id BIGINT, leaf STRING, subroot STRING, root STRING, proof_sha256 STRING, folded_root STRING, verified BOOLEAN")
 
 
-def audited_documents(spark: SparkSession, root: str) -> DataFrame:
-    """The manifest of a lake root's documents, checked against a copy in which one text in five,
+def audited(docs: DataFrame, levels: int = LEVELS) -> DataFrame:
+    """The manifest of ``docs``, checked against a copy in which one text in five,
     by a checksum of its id, has lost its capital letters."""
     text = F.col("text")
     lowered = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     changed = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-    return manifest(load(spark, root, "documents"), F.when(changed, lowered).otherwise(text))
+    return manifest(docs, F.when(changed, lowered).otherwise(text), levels)
+
+
+def audited_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The manifest of a lake root's documents and what it finds in a partly changed copy."""
+    return audited(load(spark, root, "documents"))

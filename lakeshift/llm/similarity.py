@@ -24,7 +24,7 @@ from math import exp
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshift.llm.components import connected_components
@@ -211,18 +211,32 @@ def similar_within(ids: np.ndarray, blocks: np.ndarray, sets: list[np.ndarray],
     return _spanning(ids, blocks, lambda i: (100 + percent) * common[i] >= percent * (sizes + sizes[i]))
 
 
+def _blocks(of: Column, most: int) -> Column:
+    """The blocks that the sets of a unit need, as far as ``of`` holds."""
+    elements = F.coalesce(F.sum(F.when(of, F.col("n_shingles"))), F.lit(0))
+    return F.greatest(F.ceil(F.count_if(of) / most), F.ceil(elements / BLOCK_ELEMENTS)).cast("int")
+
+
 def _tasks(members: DataFrame, most: int) -> DataFrame:
-    """Deal ``members`` (unit, id, n_shingles) into comparison tasks: (unit, low, high, block,
-    id). A unit of more than ``most`` or of large sets is split into blocks, and every two
-    blocks meet once."""
-    sizes = members.groupBy("unit").agg(F.greatest(
-        F.ceil(F.count("*") / most), F.ceil(F.sum("n_shingles") / BLOCK_ELEMENTS)).cast("int").alias("blocks"))
-    return (members.join(sizes, "unit")
-            .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-            .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    """Deal ``members`` (unit, id, n_shingles, left) into comparison tasks: (unit, low, high, block,
+    id). Within a unit, those ``left`` meet each other and all others; the others, which are
+    linked already, don't meet among themselves. A unit of more than ``most`` or of large sets
+    is split into blocks, and every two blocks that must meet do so once."""
+    left, one = F.col("left"), F.col("n") == 1
+    sizes = members.groupBy("unit").agg(_blocks(F.lit(True), most).alias("n"), _blocks(left, most).alias("n_left"),
+                                        F.greatest(_blocks(~left, most), F.lit(1)).alias("n_others"))
+    at = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
+    return (members.join(sizes.where("n_left > 0"), "unit")
+            .withColumn("block", F.when(one, 0).when(left, at("n_left")).otherwise(F.col("n_left") + at("n_others")))
+            .withColumn("with", F.explode(F.sequence(F.lit(0), F.when(one, 0).when(left, F.col("n_left") + F.col("n_others") - 1).otherwise(F.col("n_left") - 1))))
             .select("unit", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "block", "id"))
 
 
+def _stars_of(links: DataFrame) -> DataFrame:
+    """``links`` (unit, id) as members of their unit, with the unit's own set as the one left."""
+    return links.unionByName(links.select("unit", F.col("unit").alias("id"))).distinct().withColumn("left", F.col("unit") == F.col("id"))
+
+
 def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """Tables of whole groups from a partition sorted by ``keys``, about a batch at a time."""
     held: list[pa.RecordBatch] = []
@@ -240,15 +254,9 @@ def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.T
         yield pa.Table.from_batches(held)
 
 
-def possible_links(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """(first, other): links that connect all sets that share a signature and may be similar by
-    their sketches. ``pairs`` comes from shared_signatures. Signatures with the same members
-    are compared once."""
-    groups = pairs.groupBy("signature").agg(F.min("first").alias("first"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("other")).alias("all"))
-    chosen = groups.groupBy("first", "n", "all").agg(F.min("signature").alias("signature")).select("signature")
-    members = (pairs.join(chosen, "signature", "left_semi")
-               .select(F.col("signature").alias("unit"), F.explode(F.array("first", "other")).alias("id")).distinct()
-               .join(classes.select("id", "n_shingles"), "id"))
+def _sketch_links(members: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """(first, other): links between ``members`` (unit, id, left) that may be similar by their
+    sketches."""
     keys = ["unit", "low", "high"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -263,9 +271,32 @@ def possible_links(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFr
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], names=["first", "other"])
 
-    return (_tasks(members, BLOCK_SKETCHES).join(classes.select("id", "n_shingles", "sketch"), "id")
-            .repartition(*keys).sortWithinPartitions(*keys)
-            .mapInArrow(compare, "first BIGINT, other BIGINT").distinct())
+    tasks = _tasks(members.join(classes.select("id", "n_shingles"), "id"), BLOCK_SKETCHES)
+    return (tasks.join(classes.select("id", "n_shingles", "sketch"), "id")
+            .repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "first BIGINT, other BIGINT").distinct())
+
+
+def possible_links(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """(first, other): links that connect all sets that share a signature and may be similar by
+    their sketches. ``pairs`` comes from shared_signatures.
+
+    Every set is compared with the first ones of its signatures. That links nearly all that
+    belongs together; only signatures whose sets are still apart are compared throughout, those
+    with the same members once.
+    """
+    stars = _stars_of(pairs.select(F.col("first").alias("unit"), F.col("other").alias("id")))
+    direct = staged(_sketch_links(stars, classes, percent), "direct-links")
+    linked = staged(connected_components(direct), "linked")
+    of = lambda column: linked.select(F.col("id").alias(column), F.col("component").alias(f"{column}_component"))
+    known = lambda column: F.coalesce(f"{column}_component", column)
+    placed = (pairs.join(of("other"), "other", "left").join(of("first"), "first", "left")
+              .select("signature", "first", "other", (known("first") != known("other")).alias("apart")))
+    groups = (placed.groupBy("signature").agg(F.min("first").alias("first"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("other")).alias("all"), F.max("apart").alias("apart"))
+              .where("apart").groupBy("first", "n", "all").agg(F.min("signature").alias("signature")))
+    chosen = staged(placed.join(groups.select("signature"), "signature", "left_semi"), "signatures-apart")
+    members = (chosen.select(F.col("signature").alias("unit"), F.col("other").alias("id"), F.col("apart").alias("left"))
+               .unionByName(chosen.select(F.col("signature").alias("unit"), F.col("first").alias("id"), F.lit(False).alias("left"))).distinct())
+    return direct.unionByName(_sketch_links(members, classes, percent))
 
 
 def _sets_of(docs: DataFrame, ids: DataFrame, shingle: int) -> DataFrame:
@@ -306,15 +337,23 @@ def link_sets(docs: DataFrame, rows: DataFrame, shingle: int, percent: int) -> D
     classes = staged(classes.select("set_id", "n_shingles", "id", "of.sketch"), "classes")
     near = connected_components(possible_links(pairs, classes, percent))
     members = staged(near.join(classes, "id").select(F.col("component").alias("unit"), "id", "n_shingles"), "candidates")
+    sets = staged(_sets_of(docs, members, shingle).join(members.select("id"), "id", "left_semi"), "sets")
 
     def compare(table: pa.Table) -> pa.Table:
         sets = [np.frombuffer(e, np.uint64) for e in table.column("elements").to_pylist()]
         found = similar_within(table.column("id").to_numpy(), table.column("block").to_numpy(), sets, percent)
         return pa.table(dict(zip(("first", "other"), found, strict=True)))
 
-    links = (_tasks(members, BLOCK_SETS).join(_sets_of(docs, members, shingle), "id").groupBy("unit", "low", "high")
-             .applyInArrow(compare, "first BIGINT, other BIGINT"))
-    linked = connected_components(links)
+    def compared(members: DataFrame) -> DataFrame:
+        return (_tasks(members, BLOCK_SETS).join(sets, "id").groupBy("unit", "low", "high")
+                .applyInArrow(compare, "first BIGINT, other BIGINT"))
+
+    direct = staged(compared(members.withColumn("left", F.col("unit") == F.col("id"))), "links-to-first")
+    linked = connected_components(direct).select("id", "component")
+    split = members.groupBy("unit").agg(_blocks(F.lit(True), BLOCK_SETS).alias("n")).where("n > 1")  # others were compared throughout
+    apart = (members.join(split, "unit", "left_semi").join(linked, "id", "left")
+             .withColumn("left", F.coalesce("component", "id") != F.col("unit")).drop("component"))
+    linked = connected_components(direct.unionByName(compared(staged(apart, "sets-apart"))))
     lowest = (classes.select("set_id", "n_shingles", "id").join(linked, "id", "left")
               .select("set_id", "n_shingles", F.coalesce("component", "id").alias("component_id")))
     return (rows.select("doc_id", "n_shingles", "set_id").join(lowest, ["set_id", "n_shingles"], "left")
