@@ -12,10 +12,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeshift.llm.staging import staged
 from lakeshift.sources.lake import load
@@ -23,6 +23,9 @@ from lakeshift.sources.lake import load
 #: Hashed n-grams.
 BUCKETS = 1 << 20
 
+#: Letters hashed at once.
+BLOCK = 1 << 16
+
 #: Labelled texts that a model is fitted on, at most; chosen by a hash of their doc_id.
 MAX_TRAINING_TEXTS = 8_000
 
@@ -39,26 +42,27 @@ class Model:
 
     def score(self, text: str | None) -> float:
         """How likely a text is toxic, from 0 to 1."""
-        total = self.intercept
-        for found in ngram_buckets(text):
-            used = found[self.weights[found] != 0]
-            total += float(self.weights[np.unique(used)].sum())
+        used = np.unique(np.concatenate([found[self.weights[found] != 0] for found in ngram_buckets(text)]))
+        total = self.intercept + float(self.weights[used].sum())
         return float(1 / (1 + np.exp(-np.clip(total, -40, 40))))
 
 
 def ngram_buckets(text: str | None) -> Iterator[np.ndarray]:
-    """The buckets of all n-grams of a text, repeats included, for each length."""
-    letters = np.frombuffer((text or "").lower().encode("utf-32-le", "surrogatepass"), np.uint32)
-    runs = np.zeros(len(letters), np.uint32)
-    for i in range(max(LENGTHS)):
-        runs = runs[:max(0, len(letters) - i)] + letters[i:] * _FACTORS[i]
-        if i + 1 in LENGTHS:
-            spread = (runs ^ (runs >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
-            yield ((spread ^ (spread >> np.uint32(12))) & np.uint32(BUCKETS - 1)).astype(np.int64)
+    """The buckets of all n-grams of a text, repeats included: one array for each length and
+    BLOCK letters, so that the working memory stays the same for texts of any size."""
+    text = (text or "").lower()
+    for at in range(0, max(1, len(text)), BLOCK):
+        letters = np.frombuffer(text[at:at + BLOCK + max(LENGTHS) - 1].encode("utf-32-le", "surrogatepass"), np.uint32)
+        runs = np.zeros(len(letters), np.uint32)
+        for i in range(max(LENGTHS)):
+            runs = runs[:max(0, len(letters) - i)] + letters[i:] * _FACTORS[i]
+            if i + 1 in LENGTHS:
+                spread = (runs ^ (runs >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
+                yield ((spread ^ (spread >> np.uint32(12))) & np.uint32(BUCKETS - 1)).astype(np.int64)[:BLOCK]
 
 
 def _text_features(text: str | None) -> np.ndarray:
-    return np.unique(np.concatenate(list(ngram_buckets(text))))
+    return np.unique(np.concatenate([np.unique(found) for found in ngram_buckets(text)]))
 
 
 def log_count_ratios(texts: DataFrame) -> np.ndarray:
@@ -120,25 +124,29 @@ def held_out(doc_id: str = "doc_id"):
 
 
 def training_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(text, toxic) of labelled documents that are not held out. A document with several
-    labels counts as toxic if one of them says so; rows without a label are left out."""
+    """(text, toxic) of labelled documents that are not held out, MAX_TRAINING_TEXTS rows at most.
+    A document with several labels counts as toxic if one of them says so; rows without a label
+    are left out."""
+    order = [F.xxhash64("doc_id"), "doc_id"]
     chosen = (labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out())
               .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRAINING_TEXTS))
-    return staged(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "toxicity-training")
+              .orderBy(*order).limit(MAX_TRAINING_TEXTS))
+    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # an id may have any number of rows
+    return staged(found.orderBy(*order).limit(MAX_TRAINING_TEXTS).select("text", "toxic").repartition(8), "toxicity-training")
 
 
-def score_documents(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` with a column ``score``, in place of one of that name. Only ``text`` is looked
-    at; a null text scores as an empty one."""
-    docs = docs.drop("score")
+def score_documents(docs: DataFrame, model: Model, column: str = "score") -> DataFrame:
+    """``docs`` with a column ``score``, or another name, in place of one of that name. Only
+    ``text`` is looked at; a null text scores as an empty one."""
+    docs = docs.drop(column)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return texts.map(shared.value.score)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = pa.array([shared.value.score(text.as_py()) for text in batch.column("text")], pa.float64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*batch.schema.names, column])
 
-    return docs.withColumn("score", score("text"))
+    return docs.mapInArrow(run, StructType([*docs.schema]).add(column, "double"))
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
