@@ -80,7 +80,8 @@ def minhash_components(docs: DataFrame, shingle: int, percent: int) -> DataFrame
     text. Other columns are ignored.
     """
     docs = docs.select("doc_id", "text")
-    return (link_sets(docs, staged(hashed_documents(docs, shingle), "minhashes"), shingle, percent)
+    rows = staged(hashed_documents(docs, shingle), "minhashes")
+    return (link_sets(docs, rows, rows, shingle, percent)
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull())))
 
 

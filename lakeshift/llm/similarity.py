@@ -108,9 +108,9 @@ def set_keys(sets: list[np.ndarray]) -> np.ndarray:
     return mix(np.array([mix(s).sum() for s in sets], np.uint64) + np.array([len(s) for s in sets], np.uint64))
 
 
-def document_sets(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, set_id (a hash of the set; null if empty), sketch and
-    signatures."""
+def document_sets(docs: DataFrame, shingle: int, percent: int, signed: bool = True) -> DataFrame:
+    """doc_id, n_shingles, set_id (a hash of the set; null if empty), sketch and signatures,
+    which are null unless ``signed``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
@@ -120,7 +120,7 @@ def document_sets(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
                     part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(keys.view(np.int64), mask=np.array([not len(s) for s in sets])),
                     pa.array([parity_sketch(s) for s in sets], pa.binary()),
-                    pa.array([signatures(s, percent).view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                    pa.array([signatures(s, percent).view(np.int64) if signed else None for s in sets], pa.list_(pa.int64()))],
                     names=["doc_id", "n_shingles", "set_id", "sketch", "signatures"])
 
     return (docs.select(F.col("doc_id").cast("long"), "text")
@@ -324,17 +324,20 @@ def _sets_of(docs: DataFrame, ids: DataFrame, shingle: int) -> DataFrame:
             .select("id", "text", slot.alias("slot")).mapInArrow(run, "id BIGINT, elements BINARY"))
 
 
-def link_sets(docs: DataFrame, rows: DataFrame, shingle: int, percent: int) -> DataFrame:
+def link_sets(docs: DataFrame, rows: DataFrame, signed: DataFrame, shingle: int, percent: int) -> DataFrame:
     """doc_id, n_shingles and component_id of ``rows``: the sets of ``docs`` (doc_id, text), as
-    document_sets describes them. Those that share a signature are compared in full.
+    document_sets describes them. Those that share a signature are compared in full; signatures
+    are read from ``signed``, once.
 
     component_id is the smallest doc_id that links of at least ``percent`` per cent reach. Equal
     sets are one class, compared once whatever the number of copies.
     """
-    classes = (rows.where("set_id IS NOT NULL").groupBy("set_id", "n_shingles")
-               .agg(F.min("doc_id").alias("id"), F.min_by(F.struct("sketch", "signatures"), "doc_id").alias("of")))
-    pairs = shared_signatures(classes.where("id IS NOT NULL").select("id", "of.signatures"))
-    classes = staged(classes.select("set_id", "n_shingles", "id", "of.sketch"), "classes")
+    def classes_of(rows: DataFrame, column: str) -> DataFrame:
+        return (rows.where("set_id IS NOT NULL").groupBy("set_id", "n_shingles")
+                .agg(F.min("doc_id").alias("id"), F.min_by(column, "doc_id").alias(column)))
+
+    pairs = shared_signatures(classes_of(signed, "signatures").where("id IS NOT NULL").select("id", "signatures"))
+    classes = staged(classes_of(rows, "sketch"), "classes")
     near = connected_components(possible_links(pairs, classes, percent))
     members = staged(near.join(classes, "id").select(F.col("component").alias("unit"), "id", "n_shingles"), "candidates")
     sets = staged(_sets_of(docs, members, shingle).join(members.select("id"), "id", "left_semi"), "sets")
@@ -370,7 +373,8 @@ def similar_documents(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     are ignored.
     """
     docs = docs.select("doc_id", "text")
-    return link_sets(docs, staged(document_sets(docs, shingle, percent), "shingle-sets"), shingle, percent)
+    rows = staged(document_sets(docs, shingle, percent, signed=False), "shingle-sets")
+    return link_sets(docs, rows, document_sets(docs, shingle, percent), shingle, percent)
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
