@@ -172,6 +172,27 @@ def latest_per_key(base: DataFrame, batches: DataFrame, key: str = "customer_id"
     return pick_latest(customer_candidates(base, batches), key)
 
 
+def changes_between(base: DataFrame, batches: DataFrame, t1, t2, key: str = "customer_id") -> DataFrame:
+    """Keys whose current row at ``t2`` is new since ``t1`` or holds other values: the change, the
+    old and new values, and the new row's load time.
+
+    Both rows of a key are maxima of one aggregation, the earlier over the rows loaded up to
+    ``t1`` only, so a single shuffle gives both points in time. A newer load of the same values
+    is no change.
+    """
+    values = [c for c in CURRENT_COLUMNS if c not in (key, "loaded_at")]
+    order = F.struct("_from_batch", "loaded_at", *UPSERT_TIEBREAK)
+    row = F.struct(order.alias("o"), F.struct(*values, "loaded_at").alias("row"))
+    until = lambda t: (F.col("_from_batch") == 0) | (F.col("loaded_at") <= F.lit(t).cast("timestamp_ntz"))
+    both = (customer_candidates(base, batches).where(until(t2)).groupBy(key)
+            .agg(F.max(F.when(until(t1), row)).alias("old"), F.max(row).alias("new")))
+    same = F.struct(*[F.col(f"old.row.{c}") for c in values]).eqNullSafe(F.struct(*[F.col(f"new.row.{c}") for c in values]))
+    return (both.where(F.col("old").isNull() | ~same)
+            .select(key, F.when(F.col("old").isNull(), "added").otherwise("changed").alias("change"),
+                    *[F.col(f"{side}.row.{c}").alias(f"{side}_{c}") for c in values for side in ("old", "new")],
+                    F.col("new.row.loaded_at").alias("loaded_at")))
+
+
 def file_column_stats(df: DataFrame, columns: list[str]) -> DataFrame:
     """Per input file: row count and the minimum and maximum of each of ``columns``.
 

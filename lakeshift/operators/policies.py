@@ -228,6 +228,20 @@ def unknown_policy_principals(policy_docs: DataFrame, principals: DataFrame,
             .agg(F.array_join(F.array_sort(F.collect_set("kind")), ",").alias("kinds")))
 
 
+def policy_inventory(policy_docs: DataFrame) -> DataFrame:
+    """What each policy covers and whom the items of its kind name, enabled or not: one row per
+    document, each list distinct and in ascending order."""
+    sorted_set = lambda values: F.array_sort(F.array_distinct(F.array_compact(F.coalesce(values, _no_strings()))))
+    kind = policy_kind()
+    who = lambda items, field: F.flatten(F.transform(items, lambda item: F.coalesce(item[field], _no_strings())))
+    named = lambda field: (F.when(kind == ACCESS, who("policy_items", field)).when(kind == MASK, who("data_mask_policy_items", field))
+                           .when(kind == ROW_FILTER, who("row_filter_policy_items", field)))
+    return policy_docs.select(
+        "policy_id", "name", "service", kind.alias("kind"), is_enabled().alias("is_enabled"),
+        *[sorted_set(F.col(f"resources.{part}.values")).alias(f"{part}s") for part in ("database", "table", "column")],
+        sorted_set(named("users")).alias("users"), sorted_set(named("groups")).alias("groups"))
+
+
 def location_conflicts(hive_tables: DataFrame) -> DataFrame:
     """Catalog tables listed with more than one location, ignoring trailing slashes.
 

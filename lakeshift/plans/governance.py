@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeshift.operators import governance, migration, policies, reports
 from lakeshift.session import job_dir
 from lakeshift.sources.lake import load
+from lakeshift.sources.policies import read_policy_documents
 
 SOURCE_DATABASE = "retail_lake"
 DEFAULT_USER = "analyst_emea"
@@ -332,6 +333,18 @@ SELECT * FROM plan
 """)
 
 
+def policy_json_inventory(spark: SparkSession, documents: str, output: str) -> DataFrame:
+    """List what the policy documents in JSON below ``documents`` cover and whom they name.
+
+    Also writes, below ``output``: the rules they hold (``rules``) and the documents that can't be
+    read, with their text (``quarantine``).
+    """
+    docs, broken = read_policy_documents(spark, documents)
+    policies.flatten_policies(docs)[0].write.mode("overwrite").parquet(f"{output}/rules")
+    broken.write.mode("overwrite").parquet(f"{output}/quarantine")
+    return policies.policy_inventory(docs)
+
+
 def _planned(spark: SparkSession, root: str) -> DataFrame:
     rules, _ = policies.flatten_policies(load(spark, root, "policy_docs"))
     return migration.build_permissions(

@@ -79,6 +79,51 @@ SELECT customer_id, name, email, segment, country, loaded_at FROM r WHERE rn = 1
 """
 
 
+def customer_changes_between_loads(spark: SparkSession, root: str, t1: dt.datetime | None = None,
+                                   t2: dt.datetime | None = None) -> DataFrame:
+    """Customers that loads added or changed between two points in time; by default, since the
+    first batch load."""
+    batches = load(spark, root, "shopper_batches")
+    if t1 is None or t2 is None:
+        first, last = batches.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+        t1, t2 = t1 or first, t2 or last
+    return evolve.changes_between(load(spark, root, "shoppers"), batches, t1, t2)
+
+
+CUSTOMER_CHANGES_BETWEEN_LOADS_SQL = """
+WITH u AS (
+  SELECT customer_id, name, email, segment, CAST(NULL AS VARCHAR) AS country, CAST(NULL AS TIMESTAMP) AS loaded_at, 0 AS from_batch
+  FROM shoppers
+  UNION ALL SELECT customer_id, name, email, segment, country, loaded_at, 1 FROM shopper_batches),
+times AS (SELECT 1 AS point, min(loaded_at) AS t FROM shopper_batches UNION ALL SELECT 2, max(loaded_at) FROM shopper_batches),
+r AS (
+  SELECT times.point, u.*, row_number() OVER (
+    PARTITION BY times.point, customer_id
+    ORDER BY from_batch DESC, loaded_at DESC NULLS LAST, segment DESC NULLS LAST, email DESC NULLS LAST,
+             name DESC NULLS LAST, country DESC NULLS LAST) AS rn
+  FROM u JOIN times ON from_batch = 0 OR loaded_at <= t)
+SELECT n.customer_id, CASE WHEN o.customer_id IS NULL THEN 'added' ELSE 'changed' END AS change,
+       o.name AS old_name, n.name AS new_name, o.email AS old_email, n.email AS new_email,
+       o.segment AS old_segment, n.segment AS new_segment, o.country AS old_country, n.country AS new_country, n.loaded_at
+FROM (SELECT * FROM r WHERE point = 2 AND rn = 1) n
+LEFT JOIN (SELECT * FROM r WHERE point = 1 AND rn = 1) o ON o.customer_id = n.customer_id
+WHERE o.customer_id IS NULL
+   OR (o.name, o.email, o.segment, o.country) IS DISTINCT FROM (n.name, n.email, n.segment, n.country)
+"""
+
+
+def customer_history_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer in the appended batches: the number of loads, and the first and last."""
+    return (load(spark, root, "shopper_batches").groupBy("customer_id")
+            .agg(F.count_distinct("loaded_at").alias("n_loads"), F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at")))
+
+
+CUSTOMER_HISTORY_AUDIT_SQL = """
+SELECT customer_id, count(DISTINCT loaded_at) AS n_loads, min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+FROM shopper_batches GROUP BY customer_id
+"""
+
+
 @dataclass
 class TableSpec:
     """A table to register: its name, its files, and declared columns (or None to infer)."""

@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshift.operators import sync
+from lakeshift.session import job_dir
+from lakeshift.sources.catalog import publish_table
 from lakeshift.sources.lake import load
+from lakeshift.sources.warehouse import WarehouseSource
 
 
 def incremental_lake_sync(spark: SparkSession, root: str) -> DataFrame:
@@ -164,3 +167,17 @@ def discover_tables(spark: SparkSession, root: str, namespace: str,
     for part in rows[1:]:
         out = out.unionByName(part)
     return out
+
+
+def warehouse_table_load(spark: SparkSession, root: str, connector: str | None = None, path: str | None = None,
+                         table: str = "deliveries", **options: str) -> DataFrame:
+    """Replace warehouse table ``table`` with the lake's deliveries, through the connector of that
+    name and its options, and read it back. By default the table is kept in a folder of this lake's
+    own, by the connector that comes with the library."""
+    if connector is None:
+        spark.dataSource.register(WarehouseSource)
+        connector, path = WarehouseSource.name(), path or job_dir(spark, "warehouse", root)
+    return publish_table(load(spark, root, "deliveries"), path=path, format=connector, options={"table": table, **options})
+
+
+WAREHOUSE_TABLE_LOAD_SQL = "SELECT * FROM deliveries"
