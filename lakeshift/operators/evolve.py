@@ -193,17 +193,6 @@ def changes_between(base: DataFrame, batches: DataFrame, t1, t2, key: str = "cus
                     F.col("new.row.loaded_at").alias("loaded_at")))
 
 
-def file_column_stats(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Per input file: row count and the minimum and maximum of each of ``columns``.
-
-    These are the statistics a reader uses to skip a file for a predicate.
-    """
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for c in columns:
-        aggs += [F.min(c).alias(f"min_{c}"), F.max(c).alias(f"max_{c}")]
-    return df.groupBy(F.col("_metadata.file_path").alias("file_path")).agg(*aggs)
-
-
 def read_mixed_layouts(spark: SparkSession, roots: list[str], schema: StructType) -> DataFrame:
     """Read several roots of one table, each in its own layout, as one DataFrame.
 

@@ -7,6 +7,8 @@ the policy documents with the principal list and the catalog listing.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeshift.operators import governance, migration, policies, reports
@@ -34,10 +36,11 @@ def region_count_as_user(spark: SparkSession, root: str, user: str = DEFAULT_USE
 
 
 def customers_as_user(spark: SparkSession, root: str, user: str = DEFAULT_USER) -> DataFrame:
-    """The customer table as ``user`` sees it: granted columns only, masks applied."""
+    """Every row of the customer table with the columns that ``user`` may read, masks applied. Row
+    filters are left out: this shows what column grants and masks do."""
     shoppers = load(spark, root, "shoppers")
     access = _access(spark, root, user, "shoppers", shoppers)
-    return governance.governed_read(shoppers, access)
+    return governance.governed_read(shoppers, replace(access, row_filter=None))
 
 
 def governed_revenue_by_segment(spark: SparkSession, root: str,

@@ -13,6 +13,7 @@ from lakeshift.operators import evolve
 from lakeshift.session import job_dir
 from lakeshift.sources.catalog import publish_table, register_external_table, quote_name
 from lakeshift.sources.lake import load
+from lakeshift.sources.listing import file_column_stats, list_files
 
 DEFAULT_AS_OF = dt.datetime(2026, 5, 23, 0, 0, 0)
 
@@ -190,8 +191,14 @@ def adopt_and_evolve(spark: SparkSession, name: str, files_path: str, empty_path
 
 
 def file_stats(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Per data file of the table at ``path``: rows and min/max of ``columns``."""
-    return evolve.file_column_stats(spark.read.parquet(path), columns)
+    """Per data file of the table at ``path``: rows and min/max of ``columns``, from the files'
+    footers. The types are those of one of the files."""
+    files = list_files(spark, path).where("endswith(path, '.parquet')").select("path").checkpoint()
+    one = files.first()
+    if one is None:
+        raise FileNotFoundError(f"no Parquet files below {path}")
+    types = spark.read.parquet(one.path).schema
+    return file_column_stats(files, StructType([types[column] for column in columns]))
 
 
 def read_layouts(spark: SparkSession, roots: list[str], schema: StructType) -> DataFrame:

@@ -9,13 +9,14 @@ from __future__ import annotations
 import hashlib
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshift.operators import sync
 from lakeshift.session import job_dir
-from lakeshift.sources.catalog import publish_table
+from lakeshift.sources.catalog import publish_table, register_inferred_table
 from lakeshift.sources.lake import load
+from lakeshift.sources.listing import footer_rows, list_files
 from lakeshift.sources.warehouse import WarehouseSource
 
 
@@ -91,6 +92,11 @@ def glob_to_regex(pattern: str) -> str:
     return "^" + "".join(out)
 
 
+def is_included(patterns: tuple[str, ...]) -> Column:
+    """Whether ``rel_path`` starts with one of the include ``patterns``."""
+    return F.col("rel_path").rlike("|".join(map(glob_to_regex, patterns)))
+
+
 def discovered_tables(listing: DataFrame, include: tuple[str, ...] = ("data/*/",)) -> DataFrame:
     """Table directories of a source listing: data files and footer rows per table.
 
@@ -100,11 +106,7 @@ def discovered_tables(listing: DataFrame, include: tuple[str, ...] = ("data/*/",
     """
     files = sync.data_files(listing.where(F.col("side") == "source")) \
         .where(F.col("rel_path").endswith(".parquet"))
-    included = None
-    for p in include:
-        cond = F.col("rel_path").rlike(glob_to_regex(p))
-        included = cond if included is None else included | cond
-    return (files.where(included)
+    return (files.where(is_included(include))
             .groupBy(F.element_at(F.split("rel_path", "/"), 2).alias("table_name"))
             .agg(F.count(F.lit(1)).alias("n_files"),
                  F.sum(F.coalesce("n_rows", F.lit(0))).cast("bigint").alias("n_rows")))
@@ -139,34 +141,21 @@ def discover_tables(spark: SparkSession, root: str, namespace: str,
                     include: tuple[str, ...] = ("data/*/",)) -> DataFrame:
     """Scan a real lake root, register one labelled table per table directory, report.
 
-    The root is listed by Spark (no file contents are read); each directory
+    Tasks list the root and read the files' footers, no data. Each directory
     ``data/<table>`` holding data files becomes an external table of ``namespace`` with
     the schema read from its files and the property ``lakeshift.managed_by=discovery``.
     Partition folders are recovered so partitioned tables show their rows, on later runs
-    too. Returns ``table_name, n_files, n_rows``: the directory's name as stored, and rows
-    counted through the registered table (see ``table_name_of``).
+    too. Returns ``table_name, n_files, n_rows``: the directory's name as stored (see
+    ``table_name_of``), and its files and their rows. The plan is the same for any number of
+    tables; the driver sees their names, to register them.
     """
-    from lakeshift.sources.catalog import quote_name, register_inferred_table
-
-    inventory = sync.file_inventory(spark, root)
-    listing = inventory.select(F.lit("source").alias("side"), "rel_path", "n_bytes",
-                               F.lit(None).cast("bigint").alias("n_rows"))
-    found = discovered_tables(listing, include).select("table_name", "n_files").collect()
-    rows = []
-    for r in found:
-        name = f"{namespace}.{table_name_of(r.table_name)}"
-        register_inferred_table(spark, name, f"{root.rstrip('/')}/data/{r.table_name}",
-                                DISCOVERY_LABEL)
-        rows.append(spark.table(quote_name(name))
-                    .agg(F.count(F.lit(1)).alias("n_rows"))
-                    .select(F.lit(r.table_name).alias("table_name"),
-                            F.lit(r.n_files).cast("bigint").alias("n_files"), "n_rows"))
-    if not rows:
-        return spark.createDataFrame([], "table_name string, n_files bigint, n_rows bigint")
-    out = rows[0]
-    for part in rows[1:]:
-        out = out.unionByName(part)
-    return out
+    files = list_files(spark, root)
+    files = files.withColumn("rel_path", F.substring("path", len(root.rstrip("/")) + 2, 1 << 30)).where("n_bytes > 0 AND endswith(rel_path, '.parquet')").where(is_included(include))
+    listing = footer_rows(files.select("path", "rel_path", "n_bytes")).withColumn("side", F.lit("source"))
+    found = discovered_tables(listing, include).checkpoint()
+    for (directory,) in found.select("table_name").collect():
+        register_inferred_table(spark, f"{namespace}.{table_name_of(directory)}", f"{root.rstrip('/')}/data/{directory}", DISCOVERY_LABEL)
+    return found
 
 
 def warehouse_table_load(spark: SparkSession, root: str, connector: str | None = None, path: str | None = None,

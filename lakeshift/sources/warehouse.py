@@ -21,7 +21,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceReader, InputPartition, WriterCommitMessage
 from pyspark.sql.types import StructType
 
-from lakeshift.operators.sync import _fs_and_path as store_of
+from lakeshift.functions.stores import store_of
 
 CURRENT = "current.json"
 

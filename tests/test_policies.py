@@ -15,7 +15,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeshift.operators import governance, migration, policies
-from lakeshift.sources.policies import json_name, read_policy_json
+from lakeshift.plans import governance as plans
+from lakeshift.sources.policies import json_name, parse_policies, read_policy_json
 from tests.helpers import bag, rows_of
 
 SELECT = [{"type": "select", "is_allowed": True}]
@@ -267,3 +268,20 @@ def test_json_documents_flatten_like_the_table(spark, data_dir, scratch):
     for ours, theirs in zip(policies.flatten_policies(read_policy_json(spark, f"{scratch}/policies.json")),
                             policies.flatten_policies(docs), strict=True):
         assert theirs.count() and bag(rows_of(ours)) == bag(rows_of(theirs))
+
+
+def test_customers_as_user_keep_every_row(spark, scratch):
+    spark.createDataFrame([("c1", "Ana", "a@x.org", "VIP"), ("c2", "Ben", None, "New"), ("c2", "Ben", None, "New")],
+                          "customer_id STRING, name STRING, email STRING, segment STRING").write.parquet(f"{scratch}/shoppers.parquet")
+    spark.createDataFrame([("ana", "staff")], "user_name STRING, group_name STRING").write.parquet(f"{scratch}/memberships.parquet")
+    on = {"database": {"values": ["retail_lake"]}, "table": {"values": ["shoppers"]}}
+    documents = [
+        {"id": 1, "resources": {**on, "column": {"values": ["customer_id", "email"]}}, "policyItems": [{"groups": ["staff"], "accesses": [{"type": "select", "isAllowed": True}]}]},
+        {"id": 2, "policyType": 2, "resources": on, "rowFilterPolicyItems": [
+            {"users": ["ana"], "accesses": [{"type": "select", "isAllowed": True}], "rowFilterInfo": {"filterExpr": "segment = 'VIP'"}}]},
+        {"id": 3, "policyType": 1, "resources": {**on, "column": {"values": ["email"]}}, "dataMaskPolicyItems": [
+            {"users": ["ana"], "accesses": [{"type": "select", "isAllowed": True}], "dataMaskInfo": {"dataMaskType": "MASK_SHOW_FIRST_4"}}]}]
+    texts = spark.createDataFrame([(json.dumps(d),) for d in documents], "document STRING")
+    parse_policies(texts)[0].write.parquet(f"{scratch}/policy_docs.parquet")
+    got = plans.customers_as_user(spark, scratch, "ana")
+    assert sorted(map(tuple, got.collect()), key=str) == [("c1", "a@x.xxx"), ("c2", None), ("c2", None)]

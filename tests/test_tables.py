@@ -10,6 +10,7 @@ import hashlib
 import json
 import os
 import uuid
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWrite
 
 from lakeshift.operators import evolve
 from lakeshift.plans import tables
-from lakeshift.sources import catalog
+from lakeshift.sources import catalog, listing
 from lakeshift.sources.parquet import write_parquet
 from tests.helpers import bag, rows_of
 
@@ -40,8 +41,8 @@ def test_adopt_and_evolve(spark, scratch):
                                       ("C2", "b", None, "New")], CUST)
     shoppers.write.parquet(f"{scratch}/files")
     before = _checksums(f"{scratch}/files")
-    early = spark.createDataFrame([("Ice100", "Mad Max", "mad.max@example.com", "New")], CUST)
-    late = spark.createDataFrame([("USA", "Mary Doe", "mary.doe@example.com", "New", "Ice200")],
+    early = spark.createDataFrame([("N-001", "Ines Okafor", "ines@example.net", "New")], CUST)
+    late = spark.createDataFrame([("SE", "Tomas Lindqvist", "tomas@example.net", "New", "N-002")],
                                  "country string, name string, email string, segment string, customer_id string")
     table, steps = tables.adopt_and_evolve(spark, "evolve_test.customers", f"{scratch}/files",
                                            f"{scratch}/empty", early, "country", "STRING", late)
@@ -50,11 +51,11 @@ def test_adopt_and_evolve(spark, scratch):
         ("add_column country", 4, 4), ("append", 4, 5)]
     assert bag(rows_of(table)) == bag([
         ("C1", "a", "a@x", "VIP", None), ("C2", "b", None, "New", None), ("C2", "b", None, "New", None),
-        ("Ice100", "Mad Max", "mad.max@example.com", "New", None),
-        ("Ice200", "Mary Doe", "mary.doe@example.com", "New", "USA")])
+        ("N-001", "Ines Okafor", "ines@example.net", "New", None),
+        ("N-002", "Tomas Lindqvist", "tomas@example.net", "New", "SE")])
     after = _checksums(f"{scratch}/files")
     assert all(after[n] == h for n, h in before.items())
-    assert table.where(F.col("customer_id") == "Ice100").count() == 1
+    assert table.where(F.col("customer_id") == "N-001").count() == 1
 
 
 def test_adoption_refusals(spark, scratch):
@@ -138,6 +139,32 @@ def test_file_stats_and_mixed_layouts(spark, scratch):
     assert bag(rows_of(both)) == bag(rows_of(df))
 
 
+def test_file_stats_come_from_footers_or_the_column(spark, scratch):
+    day = dt.datetime(2026, 5, 1, 12)
+    rows = [(1, "b", 2.5, Decimal("1.10"), day.date(), day), (None, "é", float("nan"), None, None, None), (3, "x" * 5000, -1.0, Decimal("9.99"), None, day)]
+    df = spark.createDataFrame(rows, "i INT, s STRING, d DOUBLE, m DECIMAL(9, 2), t DATE, n TIMESTAMP_NTZ")
+    df.coalesce(1).write.parquet(f"{scratch}/data")
+    df.where("i = 1").coalesce(1).write.mode("append").parquet(f"{scratch}/data")
+    df.where("i = 1").write.parquet(f"{scratch}/data/_hidden")
+    stats = tables.file_stats(spark, f"{scratch}/data", df.columns)
+    columns = [f(c).alias(f"{f.__name__}_{c}") for c in df.columns for f in (F.min, F.max)]
+    expected = (spark.read.parquet(f"{scratch}/data").groupBy(F.col("_metadata.file_path")).agg(F.count("*").alias("n_rows"), *columns))
+    assert stats.columns[1:] == expected.columns[1:]
+    assert bag(rows_of(stats.drop("file_path"))) == bag(rows_of(expected.drop("file_path")))
+    with pytest.raises(FileNotFoundError):
+        tables.file_stats(spark, f"{scratch}/nothing", ["i"])
+
+
+def test_footers_alone_give_the_stats(spark, scratch):
+    spark.range(1000).coalesce(1).write.option("compression", "uncompressed").parquet(f"{scratch}/data")
+    (name,) = [n for n in os.listdir(f"{scratch}/data") if n.endswith(".parquet")]
+    os.remove(f"{scratch}/data/.{name}.crc")
+    with open(f"{scratch}/data/{name}", "r+b") as file:  # spoil the data pages, which nothing may read
+        file.seek(4)
+        file.write(b"\0" * 500)
+    assert rows_of(listing.file_column_stats(listing.list_files(spark, f"{scratch}/data"), spark.range(1).schema).drop("file_path")) == [(1000, 0, 999)]
+
+
 def test_managed_tables_are_refused(spark, scratch):
     spark.createDataFrame([("C1", "a", "a@x", "VIP")], CUST).write.parquet(f"{scratch}/files")
     spark.sql("CREATE NAMESPACE IF NOT EXISTS evolve_managed")
