@@ -82,7 +82,7 @@ def log_count_ratios(texts: DataFrame) -> np.ndarray:
     ratio = F.log(toxic / (sizes.get(1, 0) + 2)) - F.log(clean / (sizes.get(0, 0) + 2))
     certain = F.abs(ratio) - 3 * F.sqrt(1 / toxic + 1 / clean)
     kept = found.select("bucket", (F.signum(ratio) * certain).alias("ratio")).where(certain > 0).toPandas()
-    ratios = np.zeros(BUCKETS)
+    ratios = np.zeros(BUCKETS, np.float32)
     ratios[kept.bucket.to_numpy(np.int64)] = kept.ratio
     return ratios
 
@@ -103,7 +103,7 @@ def fit(texts: DataFrame, steps: int = 150, penalty: float = 1e-4) -> Model:
     if not 0 < labels.sum() < len(labels):
         return Model(np.zeros(BUCKETS), -1.0)
     doc = np.repeat(np.arange(len(rows)), rows.buckets.map(len))
-    names, column = np.unique(np.concatenate(rows.buckets.to_list()).astype(np.int64), return_inverse=True)
+    names, column = np.unique(np.concatenate(rows.pop("buckets").to_list()).astype(np.int64), return_inverse=True)
     values = ratios[names][column]
     weights, moments = np.zeros(len(names) + 1), np.zeros((2, len(names) + 1))
     for step in range(1, steps + 1):  # Adam on the whole sample
@@ -124,15 +124,14 @@ def held_out(doc_id: str = "doc_id"):
 
 
 def training_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(text, toxic) of labelled documents that are not held out, MAX_TRAINING_TEXTS rows at most.
-    A document with several labels counts as toxic if one of them says so; rows without a label
-    are left out."""
-    order = [F.xxhash64("doc_id"), "doc_id"]
+    """(text, toxic) of labelled documents that are not held out, MAX_TRAINING_TEXTS at most. A
+    document with several labels counts as toxic if one of them says so; of rows that share an
+    id, the text that sorts first is taken; rows without a label are left out."""
     chosen = (labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out())
               .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-              .orderBy(*order).limit(MAX_TRAINING_TEXTS))
-    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # an id may have any number of rows
-    return staged(found.orderBy(*order).limit(MAX_TRAINING_TEXTS).select("text", "toxic").repartition(8), "toxicity-training")
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRAINING_TEXTS))
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+    return staged(texts.select("text", "toxic"), "toxicity-training")
 
 
 def score_documents(docs: DataFrame, model: Model, column: str = "score") -> DataFrame:
