@@ -19,6 +19,10 @@ from lakeshift.sources.lake import load
 SEQUENCES_PER_TASK = 2048
 
 
+#: Bytes of text that one task encodes at once; bounds its working memory.
+SLICE_BYTES = 1 << 20
+
+
 class OpenWindows:
     """The windows that still have room, in a segment tree indexed by remaining capacity.
 
@@ -80,7 +84,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, window: int
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 ids, bounds = encode_texts(part.column("text"), tokenizer_path, end_id)
                 sizes = np.diff(bounds)
                 pieces = -(-sizes // window)

@@ -38,6 +38,7 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -46,13 +47,14 @@ class WordEncoder:
         ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids
         return np.array(ids, dtype="<u4").tobytes()
 
-    @staticmethod
-    def _parts(chunk: str) -> tuple[str, str]:
-        """The chunk as a core and a trailing run of punctuation, ASCII in lower case."""
+    def _parts(self, chunk: str) -> tuple[str, str]:
+        """The chunk as a core and a trailing run of punctuation, ASCII in lower case unless that
+        would turn it into a special token."""
         core = chunk.rstrip(".,!?")
         if not core or not core[-1].isalpha():
             core = chunk
-        return (core.lower() if core.isascii() else core), chunk[len(core):]
+        low = core.lower()
+        return (low if core.isascii() and not any(token in low for token in self.special) else core), chunk[len(core):]
 
     def _learn_words(self, words: list[str]) -> None:
         ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, dtype="<u4")
