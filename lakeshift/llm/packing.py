@@ -20,7 +20,7 @@ SEQUENCES_PER_TASK = 2048
 
 
 #: Bytes of text that one task encodes at once; bounds its working memory.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 4 << 20
 
 
 class OpenWindows:
