@@ -54,7 +54,9 @@ class WordEncoder:
         if not core or not core[-1].isalpha():
             core = chunk
         low = core.lower()
-        return (low if core.isascii() and not any(token in low for token in self.special) else core), chunk[len(core):]
+        if low != core and core.isascii() and not any(token in low for token in self.special):
+            return low, chunk[len(core):]
+        return core, chunk[len(core):]
 
     def _learn_words(self, words: list[str]) -> None:
         ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, dtype="<u4")
