@@ -3,7 +3,9 @@
 Each source gets a share of all words by its weight, up to a number of repeats. A document's
 expected copies are its source's target over its size. The whole part is certain; for the
 rest, documents are ranked by random odds divided by their inclusion odds, and the first
-ones are taken until the source has its words.
+ones are taken until the source has its words. Within a source, inclusion odds grow with the
+root of a document's size: long documents, which are few, are not left to chance as much, and
+the last place goes to a short one, so that the words come close to the target.
 """
 
 from __future__ import annotations
@@ -25,13 +27,15 @@ def word_count(text: str = "text") -> Column:
 
 
 def source_targets(sizes: DataFrame, weights: list[float], most: float) -> DataFrame:
-    """(source, source_size, target) for ``sizes`` (source, size).
+    """(source, source_size, typical_size, target) for ``sizes`` (source, size). The typical
+    size is the mean of documents that have words.
 
     Sources by code point, null last, take ``weights`` in turn and share all words. None gets
     more than ``most`` times its size: sources reach that limit in the order of limit over
     weight, and the others share what is left by weight.
     """
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    totals = sizes.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.avg(F.when(F.col("size") > 0, F.col("size"))).alias("typical_size"))
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     weight = F.element_at(F.array(*map(F.lit, map(float, weights))), (place % len(weights) + 1).cast("int"))
     rows = totals.withColumn("weight", weight).withColumn("limit", most * F.col("source_size"))
@@ -42,7 +46,7 @@ def source_targets(sizes: DataFrame, weights: list[float], most: float) -> DataF
     rows = rows.withColumn("level", level).withColumn("limited", F.col("limit") <= F.col("level") * F.col("weight"))
     shared = F.first(F.when(~F.col("limited"), F.col("level")), ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
     return rows.withColumn("target", F.when(F.col("limited"), F.col("limit")).otherwise(F.col("weight") * shared)).select(
-        "source", "source_size", "target")
+        "source", "source_size", "typical_size", "target")
 
 
 def mix_sources(docs: DataFrame, weights: list[float], most: int = 3, seed: int = 7, carried: tuple[str, ...] = ()) -> DataFrame:
@@ -59,10 +63,11 @@ def mix_sources(docs: DataFrame, weights: list[float], most: int = 3, seed: int
     whole = F.floor(ratio + 1e-9).cast("int")
     draw = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "size"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     part, chance = F.col("part"), F.col("draw")
+    odds = part / (1 - part) * F.sqrt(F.col("size") / F.col("typical_size"))
     ranked = (docs.alias("d").join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
-              .select("d.*", "source_size", "target", whole.alias("whole"),
+              .select("d.*", "source_size", "typical_size", "target", whole.alias("whole"),
                       F.greatest(F.lit(0.0), ratio - whole).alias("part"), draw.alias("draw"))
-              .withColumn("rank", F.when(part > 0, chance / (1 - chance) * (1 - part) / part))
+              .withColumn("rank", F.when((part > 0) & (F.col("size") > 0), chance / (1 - chance) / odds))
               .withColumn("step", F.floor(F.col("rank") / (1 + F.col("rank")) * STEPS)))
     steps = ranked.where("size > 0 AND part > 0").groupBy("source", "step").agg(
         F.sum("size").alias("words"), F.first("source_size").alias("source_size"), F.first("part").alias("part"))
