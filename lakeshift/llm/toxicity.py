@@ -29,6 +29,9 @@ BLOCK = 1 << 16
 #: Labelled texts that a model is fitted on, at most; chosen by a hash of their doc_id.
 MAX_TRAINING_TEXTS = 8_000
 
+#: Training texts whose gradient is computed at once.
+FITTED_AT_ONCE = 500
+
 LENGTHS = (3, 4, 5)
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F, 0x165667B1], np.uint32)
 
@@ -95,21 +98,31 @@ def fit(texts: DataFrame, steps: int = 150, penalty: float = 1e-4) -> Model:
 
     def used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [found[ratios[found] != 0] for found in map(_text_features, batch.column("text").to_pylist())]
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.int64())), batch.column("toxic")], names=["buckets", "toxic"])
+            rows = [found[ratios[found] != 0].astype(np.int32) for found in map(_text_features, batch.column("text").to_pylist())]
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.int32())), batch.column("toxic")], names=["buckets", "toxic"])
 
-    rows = texts.mapInArrow(used, "buckets ARRAY<BIGINT>, toxic INT").toPandas()
-    labels = rows.toxic.to_numpy(np.float64)
+    rows = texts.mapInArrow(used, "buckets ARRAY<INT>, toxic INT").toArrow()
+    labels = rows.column("toxic").to_numpy().astype(np.float64)
     if not 0 < labels.sum() < len(labels):
         return Model(np.zeros(BUCKETS), -1.0)
-    doc = np.repeat(np.arange(len(rows)), rows.buckets.map(len))
-    names, column = np.unique(np.concatenate(rows.pop("buckets").to_list()).astype(np.int64), return_inverse=True)
-    values = ratios[names][column]
+    names = np.flatnonzero(ratios)
+    place, values = np.zeros(BUCKETS, np.int32), ratios[names]
+    place[names] = np.arange(len(names))
+    blocks = []  # of texts: their labels, the text of each entry, and its place in names
+    for batch in rows.to_batches(max_chunksize=FITTED_AT_ONCE):
+        lists = batch.column("buckets")
+        blocks.append((batch.column("toxic").to_numpy(), np.repeat(np.arange(len(lists), dtype=np.int16), np.diff(lists.offsets)), place[lists.flatten()]))
+    del rows
     weights, moments = np.zeros(len(names) + 1), np.zeros((2, len(names) + 1))
     for step in range(1, steps + 1):  # Adam on the whole sample
-        scores = np.bincount(doc, values * weights[column], len(rows)) + weights[-1]
-        error = 1 / (1 + np.exp(-np.clip(scores, -40, 40))) - labels
-        slope = np.append(np.bincount(column, values * error[doc], len(names)), error.sum()) / len(rows)
+        slope = np.zeros(len(names) + 1)
+        effect = values * weights[:-1]
+        for truth, doc, column in blocks:
+            scores = np.bincount(doc, effect[column], len(truth)) + weights[-1]
+            error = 1 / (1 + np.exp(-np.clip(scores, -40, 40))) - truth
+            slope[:-1] += values * np.bincount(column, error[doc], len(names))
+            slope[-1] += error.sum()
+        slope /= len(labels)
         slope[:-1] += penalty * weights[:-1]
         moments = np.array([[0.9], [0.99]]) * moments + np.array([[0.1], [0.01]]) * np.stack([slope, slope**2])
         weights -= 0.05 * (moments[0] / (1 - 0.9**step)) / (np.sqrt(moments[1] / (1 - 0.99**step)) + 1e-8)
