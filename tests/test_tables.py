@@ -85,6 +85,26 @@ def test_register_declared_inferred_and_partitioned(spark, scratch):
     assert counts == {"declared": 12, "parted": 12}
 
 
+def test_row_counts_of_all_kinds_of_tables(spark, scratch):
+    spark.range(7).repartition(3).write.parquet(f"{scratch}/many files")
+    spark.range(5).coalesce(1).write.parquet(f"{scratch}/one")
+    single = next(n for n in os.listdir(f"{scratch}/one") if n.endswith(".parquet"))
+    os.mkdir(f"{scratch}/nothing")
+    for name, path in [("many", "many files"), ("single", f"one/{single}"), ("nothing", "nothing")]:
+        catalog.register_external_table(spark, f"count_test.{name}", f"{scratch}/{path}", "id BIGINT")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS count_test.text (line STRING) USING csv LOCATION '{scratch}/csv'")
+    spark.sql("INSERT INTO count_test.text VALUES ('a'), ('b')")
+    spark.sql("CREATE OR REPLACE VIEW count_test.some AS SELECT * FROM count_test.many WHERE id < 4")
+    counts = catalog.table_row_counts(spark, "count_test")
+    assert dict(rows_of(counts)) == {"many": 7, "single": 5, "nothing": 0, "text": 2, "some": 4}
+    for i in range(4):
+        catalog.register_external_table(spark, f"count_test.more{i}", f"{scratch}/one", "id BIGINT")
+    more = catalog.table_row_counts(spark, "count_test")
+    assert dict(rows_of(more))["more3"] == 5
+    scans = [df._jdf.queryExecution().optimizedPlan().toString().count("Relation") for df in (counts, more)]
+    assert scans[0] == scans[1]
+
+
 def test_publish_replaces_contents(spark, scratch):
     first = spark.createDataFrame([("VIP", 1.0), ("New", 2.0)], "segment string, total_revenue double")
     catalog.publish_table(first, "pub_test.report", f"{scratch}/report")
