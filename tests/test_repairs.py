@@ -6,6 +6,7 @@ import datetime as dt
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeshift.operators import approx, compare, evolve, governance, migration, quality
 from tests.helpers import rows_of
@@ -59,6 +60,16 @@ def test_a_false_filter_shows_no_rows(spark):
     assert governance.filter_rows(spark.range(3), "FALSE").count() == 0
 
 
+def test_a_filter_on_an_absent_column_shows_no_rows(spark):
+    grants = spark.createDataFrame(
+        [("grant", "user:x", None), ("grant", "user:y", None), ("row_policy", "user:x", "segment <> 'VIP'"),
+         ("row_policy", "user:y", "segment <> 'VIP'"), ("row_policy", "user:y", "id = 1")],
+        "kind STRING, principal STRING, filter_expr STRING").withColumn("target_table", F.lit("a.b.c"))
+    assert migration.target_read_rows(spark.range(3), grants, "a.b.c", ["user:x"]).count() == 0
+    assert rows_of(migration.target_read_rows(spark.range(3), grants, "a.b.c", ["user:y"])) == [(1,)]
+    assert governance.filter_rows(spark.range(3), "segment <> 'VIP'").count() == 0
+
+
 def test_duplicate_ids_shuffle_once(spark):
     df = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), ("b", 1), (None, 1), (None, 1)], "transaction_id STRING, x INT")
     found = quality.duplicate_ids(df)
