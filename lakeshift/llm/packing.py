@@ -108,6 +108,7 @@ def pack(pieces: DataFrame, window: int, sequences_per_task: int = SEQUENCES_PER
 
     Pieces are dealt out in turn, whatever their document, so no document or source makes a
     task large. No sequence holds more than ``window`` ids and none has a gap before its end.
+    The pieces of a sequence come one after the other, in its order.
     """
     pieces = staged(pieces, "pieces")
     total = pieces.agg(F.sum("length")).first()[0] or 0
@@ -121,7 +122,8 @@ def pack(pieces: DataFrame, window: int, sequences_per_task: int = SEQUENCES_PER
         numbers, offsets = best_fit(table.column("length").to_pylist(), window)
         first = TaskContext.get().partitionId() << 32
         table = (table.append_column("sequence_id", pa.array(np.array(numbers, dtype=np.int64) + first))
-                 .append_column("offset", pa.array(offsets, pa.int64())))
+                 .append_column("offset", pa.array(offsets, pa.int64()))
+                 .sort_by([("sequence_id", "ascending"), ("offset", "ascending")]))
         yield from table.to_batches()
 
     schema = pieces.drop("sequence_id", "offset")
@@ -130,12 +132,16 @@ def pack(pieces: DataFrame, window: int, sequences_per_task: int = SEQUENCES_PER
 
 
 def pack_corpus(docs: DataFrame, tokenizer_path: str, end_id: int = 2, window: int = 4096) -> DataFrame:
-    """Where each piece of each text lies in sequences of at most ``window`` ids, with the
-    checksum of its ids: doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset."""
+    """The texts of ``docs`` as sequences of at most ``window`` ids, one row for each piece of a
+    text: doc_id, start, length, ids_crc32, doc_tokens, ids, sequence_id, offset.
+
+    ``ids`` are little-endian 32-bit numbers and ``ids_crc32`` is their checksum. The ids of a
+    sequence's pieces, joined in order of offset, are the sequence; the rest of it is padding.
+    """
     pieces = cut_documents(docs, tokenizer_path, end_id, window)
-    return pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"), window)
+    return pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids"), window)
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """All documents of a lake root packed into sequences of 4096 tokens."""
-    return pack_corpus(load(spark, root, "documents"), vocabulary_file("word_bpe_49k.json"))
+    """Where all documents of a lake root lie in sequences of 4096 tokens, with checksums of their ids."""
+    return pack_corpus(load(spark, root, "documents"), vocabulary_file("word_bpe_49k.json")).drop("ids")
