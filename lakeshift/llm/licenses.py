@@ -1,8 +1,8 @@
 """Licence notices in texts: a trained paragraph classifier, confirmed by templates.
 
 A logistic regression on word n-grams names the licence family of a paragraph. It learns from
-the wording of known notices, cut and padded in many ways, and from ordinary paragraphs of
-the corpus, and scores every paragraph. Its probabilities are calibrated on held-out
+the wording of known notices, cut and padded in many ways, and from all ordinary paragraphs of
+the corpus, and scores every paragraph by the words and word pairs it shares with notices. Its probabilities are calibrated on held-out
 paragraphs: what falls below the cutoff is no notice. A family is named only if the paragraph
 also shares enough wording with a notice of that family; with less, the notice is ``unknown``.
 """
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,10 +43,8 @@ TEMPLATES = {
     "reserved": ["All rights reserved.", "Copyright 2020 the authors. All rights reserved."],
 }
 
-BUCKETS = 1 << 12
-
-#: Ordinary paragraphs of the corpus that a model learns from, at most.
-MAX_BACKGROUND = 2_000
+#: What all ordinary paragraphs of a corpus weigh together when a model is fitted, in notices.
+ORDINARY_WEIGHT = 12
 
 #: The least share of a template's word pairs that a paragraph must hold, and the share of
 #: held-out ordinary paragraphs that may be taken for a licence.
@@ -74,6 +72,11 @@ def word_pairs(words: str) -> Column:
                        lambda word, i: F.concat_ws(" ", word, F.get(F.col(words), i + 1)))
 
 
+def template_words(text: str) -> list[str]:
+    """``words_of`` for a template."""
+    return "".join(c.lower() if c.isalnum() else " " for c in text).split()
+
+
 def _with_ngrams(paragraphs: DataFrame) -> DataFrame:
     """``paragraphs`` (paragraph) with words, pairs and ngrams."""
     return (paragraphs.withColumn("words", words_of(F.col("paragraph"))).withColumn("pairs", word_pairs("words"))
@@ -90,32 +93,52 @@ class LicenseModel:
     cutoff: float
 
 
-def training_paragraphs(spark: SparkSession, ordinary: DataFrame) -> DataFrame:
+def training_paragraphs(spark: SparkSession) -> DataFrame:
     """(paragraph, label): every template whole, without its first or last fifth, and between
-    ordinary words; and the ``ordinary`` paragraphs as class 0."""
+    ordinary words."""
     rows = spark.createDataFrame(
         [(text, float(i)) for i, texts in enumerate(TEMPLATES.values(), 1) for text in texts], "template STRING, label DOUBLE")
     words, fifth = F.split("template", " "), F.ceil(F.size(F.split("template", " ")) / 5).cast("int")
     forms = F.array("template", F.concat(F.lit("(c) 2020 the authors. "), "template"), F.concat("template", F.lit(" See the file for details.")),
                     F.array_join(F.slice(words, fifth + 1, F.size(words)), " "), F.array_join(F.slice(words, F.lit(1), F.size(words) - fifth), " "))
-    return rows.select(F.explode(forms).alias("paragraph"), "label").where("paragraph != ''").unionByName(ordinary.select("paragraph", F.lit(0.0).alias("label")))
+    return rows.select(F.explode(forms).alias("paragraph"), "label").where("paragraph != ''")
+
+
+def vocabulary() -> list[str]:
+    """The words and word pairs of all templates."""
+    found = set()
+    for text in (text for texts in TEMPLATES.values() for text in texts):
+        words = template_words(text)
+        found |= {*words, *(f"{a} {b}" for a, b in zip(words[:-1], words[1:], strict=True))}
+    return sorted(found)
+
+
+def ordinary_wordings(docs: DataFrame) -> DataFrame:
+    """What every paragraph of every text of ``docs`` shares with the templates: words, pairs and
+    ngrams, with n, the number of paragraphs that share exactly this. Known notices are left out."""
+    lines = docs.select(F.explode(paragraphs_of("text")).alias("paragraph"))
+    known = vocabulary()
+    shared = lambda column: F.array_sort(F.array_distinct(F.filter(column, lambda ngram: ngram.isin(known)))).alias(column)
+    wordings = staged(_with_ngrams(lines).select(shared("words"), shared("pairs")).groupBy("words", "pairs").agg(F.count("*").alias("n")), "wordings")
+    alike = F.greatest(*(agreement(F.lit(family)) for family in TEMPLATES))
+    return (staged(wordings.withColumn("alike", alike), "ordinary-wordings").where(F.col("alike") < AGREEMENT).drop("alike")
+            .withColumn("ngrams", F.concat("words", "pairs")))
 
 
 def fit_licenses(docs: DataFrame) -> LicenseModel:
-    """Fit on the templates and on ordinary last paragraphs of at most MAX_BACKGROUND texts of ``docs``;
-    every fifth of those is held out and sets the cutoff. Known notices are not ordinary."""
-    spark = docs.sparkSession
-    lines = (docs.where("text IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_BACKGROUND)
-             .select(F.element_at(paragraphs_of("text"), -1).alias("paragraph")))
-    known = F.greatest(*(agreement(F.lit(family)) for family in TEMPLATES))
-    lines = (staged(staged(_with_ngrams(lines), "last-paragraphs").select("paragraph", known.alias("known")), "ordinary-lines")
-             .where(F.col("known") < AGREEMENT).select("paragraph"))
-    held = F.pmod(F.xxhash64("paragraph"), F.lit(5)) == 0
-    counts = HashingTF(inputCol="ngrams", outputCol="features", numFeatures=BUCKETS, binary=True)
-    rows = _with_ngrams(training_paragraphs(spark, lines.where(~held)))
-    pipeline = Pipeline(stages=[counts, LogisticRegression(regParam=0.001, maxIter=30)]).fit(rows)
-    scores = (pipeline.transform(_with_ngrams(lines.where(held))).select((1 - vector_to_array("probability")[0]).alias("p"))
-              .agg(F.percentile_approx("p", 1 - FALSE_ALARMS)).first()[0])
+    """Fit on the templates and on all ordinary paragraphs of ``docs``; every fifth wording of those
+    is held out and sets the cutoff."""
+    ordinary = ordinary_wordings(docs)
+    held = F.pmod(F.xxhash64("words", "pairs"), F.lit(5)) == 0
+    notices = _with_ngrams(training_paragraphs(docs.sparkSession)).select("ngrams", "label", F.lit(1.0).alias("weight"))
+    total = ordinary.where(~held).agg(F.sum("n")).first()[0] or 1
+    weight = F.col("n") * (ORDINARY_WEIGHT * notices.count() / total)
+    rows = notices.unionByName(ordinary.where(~held).select("ngrams", F.lit(0.0).alias("label"), weight.alias("weight")))
+    counts = CountVectorizerModel.from_vocabulary(vocabulary(), "ngrams", "features", binary=True)
+    pipeline = Pipeline(stages=[counts, LogisticRegression(regParam=0.001, maxIter=30, weightCol="weight")]).fit(rows)
+    # rounded, so that the percentile holds few distinct values however many paragraphs there are
+    scores = (pipeline.transform(ordinary.where(held)).select(F.round(1 - vector_to_array("probability")[0], 4).alias("p"), "n")
+              .agg(F.percentile("p", 1 - FALSE_ALARMS, F.col("n"))).first()[0])
     return LicenseModel(pipeline, ["none", *TEMPLATES], max(0.5, scores or 0.0))
 
 
@@ -126,7 +149,7 @@ def agreement(family: Column) -> Column:
     for name, texts in TEMPLATES.items():
         shares = []
         for text in texts:
-            words = "".join(c.lower() if c.isalnum() else " " for c in text).split()
+            words = template_words(text)
             if len(words) == 1:
                 shares.append(F.array_contains("words", words[0]).cast("double"))
                 continue
