@@ -22,6 +22,10 @@ UNSUPPORTED_FEATURES = ["is_excludes", "is_recursive", "is_deny_all_else", "vali
 RULE_COLUMNS = ["policy_name", "kind", "item_order", "schema_name", "table_name", "column_name",
                 "principal_type", "principal", "access", "filter_expr", "mask_type"]
 
+#: Catalog tables whose readers one task gathers.
+TABLES_PER_TASK = 50
+
+
 def _no_strings() -> Column:
     return F.array().cast("array<string>")
 
@@ -180,20 +184,26 @@ def select_grants(items: DataFrame) -> DataFrame:
 
 def effective_table_access(policy_docs: DataFrame, memberships: DataFrame,
                            hive_tables: DataFrame) -> DataFrame:
-    """Which users may read which catalog tables, and whether directly or via a group."""
+    """Which users may read which catalog tables, and whether directly or via a group.
+
+    Wide patterns and large groups make far more pairs than there are policies, so the pairs
+    are dealt out by table, over as many tasks as the catalog's size asks for.
+    """
     grants = (select_grants(policy_items(policy_docs))
               .select("schema_name", "table_name", "principal_type", "principal").distinct())
-    matched = match_tables(grants, catalog_tables(hive_tables))
+    tables = catalog_tables(hive_tables)
+    n_tasks = max(1, -(-tables.count() // TABLES_PER_TASK))
+    by_table = lambda df: df.repartition(n_tasks, "schema_name", "table_name")
+    matched = by_table(match_tables(grants, tables)).distinct()
     direct = (matched.where(F.col("principal_type") == "user")
               .select("schema_name", "table_name", F.col("principal").alias("user_name"),
                       F.lit(True).alias("_direct")))
     members = (memberships.where(F.col("user_name").isNotNull())
                .select("user_name", F.col("group_name").alias("principal")).distinct())
     via_group = (matched.where(F.col("principal_type") == "group")
-                 .select("schema_name", "table_name", "principal").distinct()
                  .join(members, "principal")
                  .select("schema_name", "table_name", "user_name", F.lit(False).alias("_direct")))
-    return (direct.unionByName(via_group)
+    return (by_table(direct.unionByName(via_group))
             .groupBy("schema_name", "table_name", "user_name")
             .agg(F.max("_direct").alias("_direct"))
             .select("schema_name", "table_name", "user_name",

@@ -285,3 +285,9 @@ def test_customers_as_user_keep_every_row(spark, scratch):
     parse_policies(texts)[0].write.parquet(f"{scratch}/policy_docs.parquet")
     got = plans.customers_as_user(spark, scratch, "ana")
     assert sorted(map(tuple, got.collect()), key=str) == [("c1", "a@x.xxx"), ("c2", None), ("c2", None)]
+
+
+def test_large_catalogs_spread_their_readers_over_tasks(spark, policy_docs):
+    tables = spark.range(101).selectExpr("'retail_lake' AS schema_name", "if(id = 0, 'txns', concat('t', id)) AS table_name")
+    members = spark.createDataFrame([("ana", "readers")], "user_name STRING, group_name STRING")
+    assert policies.effective_table_access(policy_docs, members, tables).rdd.getNumPartitions() == 3
