@@ -144,3 +144,14 @@ def test_copies_spread_over_tasks(spark, scratch):
     assert len(per_task) > 1 and sum(r[1] for r in per_task) == 64
     assert all(_sha(f"{src}/data/t/part-{i:03d}.parquet") == _sha(f"{dst}/data/t/part-{i:03d}.parquet")
                for i in range(64))
+
+
+def test_tasks_share_copies_and_comparisons_by_bytes(spark, scratch):
+    src, dst = f"{scratch}/src", f"{scratch}/dst"
+    for i in range(8):
+        _write(f"{src}/data/t/part-{i}.parquet", bytes([i]) * 1000)
+    plan = sync.plan_incremental(sync.listing_of(spark, src, dst, checksum=False))
+    copied = sync.copy_planned(plan, src, dst, bytes_per_task=1000).withColumn("task", F.spark_partition_id())
+    assert len({r.task for r in copied.collect()}) > 1
+    both = sync.compare_roots(spark, src, dst, bytes_per_task=1000).collect()
+    assert len(both) == 8 and all(r.src_checksum == r.dst_checksum == _sha(f"{src}/{r.rel_path}") for r in both)
