@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,10 @@ SEQUENCES_PER_TASK = 2048
 
 
 #: Bytes of text that one task encodes at once; bounds its working memory.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+
+#: Placed pieces that one task copies out at once.
+PIECES_AT_ONCE = 1024
 
 
 class OpenWindows:
@@ -102,6 +106,21 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, window: int
             .mapInArrow(cut, "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, ids BINARY"))
 
 
+def place(pieces: pa.Table, window: int, first: int) -> Iterator[pa.RecordBatch]:
+    """``pieces`` with sequence_id, counted from ``first``, and offset, in that order.
+
+    Only row numbers are sorted; the pieces with their ids are copied a few at a time.
+    """
+    order = pc.sort_indices(pieces, [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
+    numbers, offsets = map(np.array, best_fit(pieces.column("length").take(order).to_pylist(), window))
+    placed = np.lexsort((offsets, numbers))
+    for at in range(0, len(placed), PIECES_AT_ONCE):
+        some = placed[at:at + PIECES_AT_ONCE]
+        yield from (pieces.take(order.take(pa.array(some)))
+                    .append_column("sequence_id", pa.array(numbers[some] + first, pa.int64()))
+                    .append_column("offset", pa.array(offsets[some], pa.int64())).to_batches())
+
+
 def pack(pieces: DataFrame, window: int, sequences_per_task: int = SEQUENCES_PER_TASK) -> DataFrame:
     """``pieces`` (doc_id, start, length of 1 to ``window``, any more columns) with
     sequence_id and offset: best-fit decreasing, run by many tasks on a share each.
@@ -115,16 +134,10 @@ def pack(pieces: DataFrame, window: int, sequences_per_task: int = SEQUENCES_PER
     tasks = max(1, round(total / (window * sequences_per_task)))
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches) if (batches := list(batches)) else None
-        if table is None or not table.num_rows:
-            return
-        table = table.sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
-        numbers, offsets = best_fit(table.column("length").to_pylist(), window)
-        first = TaskContext.get().partitionId() << 32
-        table = (table.append_column("sequence_id", pa.array(np.array(numbers, dtype=np.int64) + first))
-                 .append_column("offset", pa.array(offsets, pa.int64()))
-                 .sort_by([("sequence_id", "ascending"), ("offset", "ascending")]))
-        yield from table.to_batches()
+        table = pa.Table.from_batches(found).combine_chunks() if (found := list(batches)) else None
+        del found
+        if table is not None and table.num_rows:
+            yield from place(table, window, TaskContext.get().partitionId() << 32)
 
     schema = pieces.drop("sequence_id", "offset")
     out = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.schema)

@@ -18,6 +18,10 @@ import pyarrow.compute as pc
 #: started afresh, which costs time and changes no id.
 MAX_REMEMBERED = 1_000_000
 
+#: Chunks that are looked through for new words at once. While the vocabulary encodes words, it
+#: holds many times their size.
+CHUNKS_AT_ONCE = 4096
+
 #: Bytes of text encoded in one go; bounds the working memory of a task. A longer text is
 #: still encoded whole, in a slice of its own.
 SLICE_BYTES = 8 << 20
@@ -67,7 +71,7 @@ class WordEncoder:
                 self.known[word] = data[at:end]
                 at = end
 
-    def __call__(self, chunks: list[str]) -> list[bytes]:
+    def _learn(self, chunks: list[str]) -> None:
         known = self.known
         new = {chunk: self._parts(chunk) for chunk in chunks if chunk not in known}
         words = [core for core in {core for core, _ in new.values()} if core not in known and core.isalpha()]
@@ -78,6 +82,11 @@ class WordEncoder:
                 if part not in known:
                     known[part] = self._encode(part)
             known[chunk] = known[parts[0]] + known[parts[1]]
+
+    def __call__(self, chunks: list[str]) -> list[bytes]:
+        for at in range(0, len(chunks), CHUNKS_AT_ONCE):
+            self._learn(chunks[at:at + CHUNKS_AT_ONCE])
+        known = self.known
         return [known[chunk] for chunk in chunks]
 
 
